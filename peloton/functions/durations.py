@@ -29,16 +29,14 @@ def duration_us(text) -> Column:
 
     The fraction is kept exactly: `.5` is 500000 microseconds. Hours are not
     capped; a value beyond the bigint range gives null rather than an error.
+    One regex test validates the text; the parts then come from a split.
     """
     t = _col(text)
-
-    def part(i):
-        return F.regexp_extract(t, DURATION_PATTERN, i)
-
-    hours = part(1).try_cast("bigint")
-    minutes = part(2).cast("bigint")
-    seconds = part(3).cast("bigint")
-    fraction = F.rpad(part(5), 6, "0").cast("bigint")
+    parts = F.split(t, "[:.]", -1)
+    hours = parts[0].try_cast("bigint")
+    minutes = parts[1].cast("bigint")
+    seconds = parts[2].cast("bigint")
+    fraction = F.rpad(F.coalesce(F.get(parts, 3), F.lit("")), 6, "0").cast("bigint")
     whole_s = F.try_add(F.try_multiply(hours, F.lit(3600)), minutes * 60 + seconds)
     total = F.try_add(F.try_multiply(whole_s, F.lit(1_000_000)), fraction)
     return F.when(is_duration(t), total)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peloton.session import shared_dir
+
 
 def identity_keys(riders: DataFrame) -> DataFrame:
     """Distinct (rider_id, key) pairs; the key names the kind of identifier and its value."""
@@ -38,6 +40,7 @@ def connected_persons(riders: DataFrame, max_rounds: int = 100) -> DataFrame:
     number of registrations does not overload one task. The loop ends when a
     round changes no label.
     """
+    shared_dir(riders.sparkSession)
     edges = identity_keys(riders).checkpoint()
     labels = riders.select("rider_id").distinct().withColumn("label", F.col("rider_id")).checkpoint()
     for _ in range(max_rounds):

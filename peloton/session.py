@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,11 +12,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as set by `spark.checkpoint.dir` or setCheckpointDir.
 
     Checkpoints, stream progress and job outputs without an explicit path go
-    below it, never to a machine-local folder.
+    below it. Only a local-mode session without one gets a fresh folder of
+    its own; on a cluster the setting is required.
     """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not d and spark.sparkContext.master.startswith("local"):
+        # A local session runs on one machine, so a local folder is shared by all its tasks.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="peloton-"))
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder all executors can reach"

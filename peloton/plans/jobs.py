@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from peloton.functions.durations import duration_text
 from peloton.operators import identity, results, roster, sheets
-from peloton.plans import reports, season
+from peloton.plans import ingest, publish, reports, season
 from peloton.plans.standings import RaceStandings
 from peloton.rules import Rules
+from peloton.session import work_path
+from peloton.sources import tables
 from peloton.tables import RaceTables
 
 
@@ -312,3 +314,57 @@ def union_result_sources(spark: SparkSession, folder: str) -> DataFrame:
         "origin", "result_id", "race_id", "stage", "category", "place", "bib", "last_name", "first_name",
         "laps", "time_text", "status", "received_at",
     )
+
+
+# Storage and publishing ----------------------------------------------------------------
+
+def replace_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the prize schedule twice as one table; the stored table holds one copy."""
+    root = work_path(spark, "tables")
+    schedule = RaceTables(spark, folder).prize_schedule
+    name = f"prize_schedule_{root.rsplit('-', 1)[1]}"
+    tables.replace_table(schedule, name, root)
+    tables.replace_table(schedule, name, root)
+    return tables.read_table(spark, name)
+
+
+def read_table(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_parquet_table(spark, f"{folder.rstrip('/')}/riders.parquet",
+                                     ["race_id", "bib", "team", "rider_class"])
+
+
+def export_prize_forms(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.export_prize_forms(RaceTables(spark, folder).prize_schedule, work_path(spark, "prize-forms"))
+
+
+def publish_standings_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.publish_standings_reports(_standings(spark, folder), work_path(spark, "standings-reports"))
+
+
+def build_race_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all standings (team method overall) and return the stored individual standings."""
+    s = _standings(spark, folder)
+    stored = publish.build_race_standings(s, work_path(spark, "standings"))
+    columns = s.general_classification().columns
+    return tables.read_parquet_table(spark, stored["individual"]).select(
+        *[F.col(c).cast("bigint") if c == "race_id" else F.col(c) for c in columns]
+    )
+
+
+def register_views(spark: SparkSession, folder: str) -> DataFrame:
+    publish.register_views(_standings(spark, folder))
+    return publish.run_views_summary(spark)
+
+
+def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.validate_inputs(RaceTables(spark, folder))
+
+
+def ingest_race_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest all workbooks into stored tables; returns the stored stage results."""
+    t = RaceTables(spark, folder)
+    stored = ingest.ingest_race_workbooks(t, work_path(spark, "ingest"))
+    columns = [c for c in t.stage_results.columns if c not in ("result_id", "received_at")]
+    return tables.read_parquet_table(spark, stored["stage_results"]).select(
+        *[F.col(c).cast("bigint") if c == "race_id" else F.col(c) for c in columns]
+    )

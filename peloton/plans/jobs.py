@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from peloton.functions.durations import duration_text
 from peloton.operators import identity, results, roster, sheets
+from peloton import schemas
 from peloton.plans import ingest, publish, reports, season
 from peloton.plans.standings import RaceStandings
 from peloton.rules import Rules
 from peloton.session import work_path
 from peloton.sources import tables
+from peloton.streaming import live
 from peloton.tables import RaceTables
 
 
@@ -368,3 +370,52 @@ def ingest_race_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_parquet_table(spark, stored["stage_results"]).select(
         *[F.col(c).cast("bigint") if c == "race_id" else F.col(c) for c in columns]
     )
+
+
+# Streams --------------------------------------------------------------------------------
+
+def _result_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return live.stream_files(spark, folder, schemas.STAGE_RESULTS, "stage_results.parquet")
+
+
+def stream_result_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream all result deliveries into the current results table; returns the table."""
+    root = work_path(spark, "live-results")
+    handler = live.LiveResults(RaceTables(spark, folder), f"{root}/current_results")
+    live.run_available(_result_stream(spark, folder), handler, f"{root}/checkpoint")
+    return live.read_partitioned(spark, f"{root}/current_results", schemas.STAGE_RESULTS).select(
+        *schemas.STAGE_RESULTS.fieldNames()
+    )
+
+
+def stream_stage_positions(spark: SparkSession, folder: str) -> DataFrame:
+    root = work_path(spark, "live-stages")
+    handler = live.LiveResults(RaceTables(spark, folder), f"{root}/current_results",
+                               stage_positions_table=f"{root}/stage_positions")
+    live.run_available(_result_stream(spark, folder), handler, f"{root}/checkpoint")
+    out = spark.read.parquet(f"{root}/stage_positions")
+    return out.select(*[F.col(c).cast("bigint") if c == "race_id" else F.col(c)
+                        for c in ["race_id", "stage", "category", "position", "bib", "last_name", "first_name",
+                                  "net_us", "time_text"]])
+
+
+def stream_general_classification(spark: SparkSession, folder: str) -> DataFrame:
+    root = work_path(spark, "live-overall")
+    handler = live.LiveResults(RaceTables(spark, folder), f"{root}/current_results",
+                               general_classification_table=f"{root}/general_classification")
+    live.run_available(_result_stream(spark, folder), handler, f"{root}/checkpoint")
+    out = spark.read.parquet(f"{root}/general_classification")
+    return out.select(*[F.col(c).cast("bigint") if c == "race_id" else F.col(c)
+                        for c in ["race_id", "category", "position", "bib", "last_name", "first_name", "time_us",
+                                  "time_text", "stages_counted"]])
+
+
+def stream_points_classification(spark: SparkSession, folder: str) -> DataFrame:
+    root = work_path(spark, "live-points")
+    handler = live.LivePoints(RaceTables(spark, folder), f"{root}/entries", f"{root}/points")
+    stream = live.stream_files(spark, folder, schemas.RAW_PLACINGS, "raw_placings.parquet")
+    live.run_available(stream, handler, f"{root}/checkpoint")
+    out = spark.read.parquet(f"{root}/points")
+    return out.select(*[F.col(c).cast("bigint") if c == "race_id" else F.col(c)
+                        for c in ["race_id", "category", "prize_type", "position", "bib", "first_name",
+                                  "last_name", "points"]])

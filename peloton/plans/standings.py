@@ -24,14 +24,19 @@ from peloton.tables import RaceTables
 class RaceStandings:
     """Derived tables and classifications over one set of race tables."""
 
-    def __init__(self, tables: RaceTables, rules: Rules = Rules()):
+    def __init__(self, tables: RaceTables, rules: Rules = Rules(), current_results: DataFrame | None = None):
+        """current_results: an already merged current results table; by default the
+        deliveries in tables.stage_results are merged."""
         self.t = tables
         self.rules = rules
+        self._current = current_results
 
     # Inputs made current -------------------------------------------------
 
     @cached_property
     def current_results(self) -> DataFrame:
+        if self._current is not None:
+            return self._current
         return results.merge_result_corrections(self.t.stage_results)
 
     @cached_property

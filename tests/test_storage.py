@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from peloton.operators.results import merge_result_corrections
@@ -44,16 +45,20 @@ def test_stream_upsert_survives_restart_and_late_rows(spark, sf0001):
     # Deliver newest rows first, older corrections later, in three files and two runs.
     ordered = rows.withColumn("_part", F.when(F.col("received_at") >= F.lit(dt.datetime(2026, 7, 1)), 0)
                               .otherwise(F.col("result_id") % 2 + 1))
-    for part in (0, 1, 2):
-        ordered.filter(F.col("_part") == part).drop("_part").write.parquet(f"{src}/stage_results_{part}.parquet")
-        if part == 1:
-            break
+    def land(part):
+        table = ordered.filter(F.col("_part") == part).drop("_part").toArrow()
+        pq.write_table(table, f"{src}/stage_results_{part}.parquet")
+
+    land(0)
+    land(1)
     handler = live.LiveResults(RaceTables(spark, sf0001), f"{root}/current")
     stream = live.stream_files(spark, src, STAGE_RESULTS, "stage_results_*", max_files=1)
     live.run_available(stream, handler, f"{root}/checkpoint")
     # Restart with the same checkpoint after a later file lands, and replay nothing twice.
-    ordered.filter(F.col("_part") == 2).drop("_part").write.parquet(f"{src}/stage_results_2.parquet")
+    land(2)
     stream = live.stream_files(spark, src, STAGE_RESULTS, "stage_results_*", max_files=1)
     live.run_available(stream, handler, f"{root}/checkpoint")
     got = live.read_partitioned(spark, f"{root}/current", STAGE_RESULTS).select(*STAGE_RESULTS.fieldNames())
-    assert _rows_equal(got, merge_result_corrections(rows))
+    want = merge_result_corrections(rows)
+    assert got.count() == want.count(), (got.count(), want.count())
+    assert _rows_equal(got, want), (got.exceptAll(want).limit(3).collect(), want.exceptAll(got).limit(3).collect())

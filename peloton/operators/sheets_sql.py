@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the sheet readers return.
+"""Expected-result SQL (DuckDB dialect) stating what the sheet readers return.
 
 Views are named after the race tables (cells, races, stages, category_aliases).
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the standings queries return.
+"""Expected-result SQL (DuckDB dialect) stating what the standings queries return.
 
 Each constant is a self-contained query over views named after the race
 tables. Tests run them in DuckDB and compare with the Spark results. They

@@ -1,4 +1,4 @@
-"""Every query with reference SQL gives the same multiset of rows as DuckDB."""
+"""Every query with expected-result SQL gives the same multiset of rows as DuckDB."""
 
 import pytest
 
@@ -18,7 +18,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name,module", NAMES, ids=[n for n, _ in NAMES])
-def test_matches_reference_sql(spark, sf001, con, name, module):
+def test_matches_expected_sql(spark, sf001, con, name, module):
     assert_same(getattr(jobs, name)(spark, sf001), con, getattr(module, name.upper() + "_SQL"))
 
 

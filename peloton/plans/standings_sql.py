@@ -116,8 +116,8 @@ stage_net AS (
   FROM lap_adjusted a LEFT JOIN stage_bonuses b ON a.race_id = b.race_id AND a.stage = b.stage AND a.bib = b.bib
 ),
 overall_times AS (
-  SELECT race_id, bib, arg_min(category, stage) AS category, arg_min(last_name, stage) AS last_name,
-         arg_min(first_name, stage) AS first_name, CAST(sum(time_us) AS BIGINT) AS total_us,
+  SELECT race_id, bib, arg_min_null(category, stage) AS category, arg_min_null(last_name, stage) AS last_name,
+         arg_min_null(first_name, stage) AS first_name, CAST(sum(time_us) AS BIGINT) AS total_us,
          CAST(sum(adjusted_us) AS BIGINT) AS total_laps_us, CAST(count(*) AS INTEGER) AS stages_counted
   FROM lap_adjusted GROUP BY race_id, bib
 ),
@@ -258,7 +258,7 @@ rows AS (SELECT n.race_id, n.bib, n.category, s.stage_no AS row_stage, n.net_us
          FROM stage_net n JOIN st s ON n.race_id = s.race_id AND n.stage = s.stage),
 cum AS (
   SELECT r.race_id, s.stage_no, r.bib, CAST(sum(r.net_us) AS BIGINT) AS time_us,
-         CAST(count(*) AS INTEGER) AS stages_counted, arg_min(r.category, r.row_stage) AS category
+         CAST(count(*) AS INTEGER) AS stages_counted, arg_min_null(r.category, r.row_stage) AS category
   FROM rows r JOIN st s ON r.race_id = s.race_id AND r.row_stage <= s.stage_no
   GROUP BY r.race_id, s.stage_no, r.bib)
 SELECT race_id, stage_no, category,
@@ -282,7 +282,7 @@ SELECT race_id, stage, category, count(*) AS entries,
 FROM current_results GROUP BY race_id, stage, category"""
 
 UNREGISTERED_RESULT_BIBS_SQL = _with(CURRENT_RESULTS_CTE, CURRENT_ROSTER_CTE) + """
-SELECT c.race_id, c.bib, count(*) AS stages, arg_min(c.last_name, c.stage) AS last_name
+SELECT c.race_id, c.bib, count(*) AS stages, arg_min_null(c.last_name, c.stage) AS last_name
 FROM current_results c ANTI JOIN current_roster r ON c.race_id = r.race_id AND c.bib = r.bib
 GROUP BY c.race_id, c.bib"""
 
@@ -322,7 +322,7 @@ SELECT race_id, team_normal, count(DISTINCT team) AS variants, count(*) AS rider
 FROM t GROUP BY race_id, team_normal HAVING count(DISTINCT team) >= 2"""
 
 CATEGORY_MISMATCH_REPORT_SQL = _with(CURRENT_RESULTS_CTE, CURRENT_ROSTER_CTE) + """
-, rc AS (SELECT race_id, bib, arg_min(category, stage) AS result_category FROM current_results GROUP BY race_id, bib)
+, rc AS (SELECT race_id, bib, arg_min_null(category, stage) AS result_category FROM current_results GROUP BY race_id, bib)
 SELECT r.race_id, r.bib, r.category AS roster_category, rc.result_category
 FROM current_roster r JOIN rc ON r.race_id = rc.race_id AND r.bib = rc.bib
 WHERE r.category IS DISTINCT FROM rc.result_category"""

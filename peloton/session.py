@@ -6,7 +6,7 @@ import sys
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -45,3 +45,14 @@ def ship_with_tasks(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result below the shared folder and return it as read from there.
+
+    The written copy cuts the lineage: lost executors cost no recomputation
+    of what came before it, and Spark knows its true size.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

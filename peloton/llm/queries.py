@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peloton.llm import exact_dedup, packing, quality, token_files, toxicity
+from peloton.llm import exact_dedup, near_dedup, packing, quality, token_files, toxicity
 from peloton.llm.tokens import tokenizer_file
 from peloton.session import work_path
 
@@ -34,6 +34,11 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_in_order(spark, path)
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its component of near duplicates: 4-word shingles, similarity of 0.8 or more."""
+    return near_dedup.NearDuplicates(width=4, percent=80).find(_table(spark, folder, "documents"))
+
+
 def identical_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of its group of identical texts."""
     return exact_dedup.identical_texts(_table(spark, folder, "documents"))

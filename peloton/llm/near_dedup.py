@@ -167,8 +167,8 @@ class NearDuplicates:
 
         return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles array<long>")
 
-    def tables(self, sets: DataFrame) -> DataFrame:
-        """Table keys that at least two documents share: key, doc_id.
+    def tables(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Table keys that at least two documents share (key, doc_id, members), and each document's half keys by side.
 
         Most half keys belong to one document alone; they cannot be part of a
         shared table key and are dropped before the pairs are formed.
@@ -180,9 +180,11 @@ class NearDuplicates:
             F.collect_list(F.when(F.col("place") < halves, F.col("half"))).alias("first"),
             F.collect_list(F.when(F.col("place") >= halves, F.col("half"))).alias("second"),
         )
+        sides = stored(sides, "half-keys")
         keys = sides.select("doc_id", F.explode("first").alias("one"), "second").select("doc_id", "one", F.explode("second").alias("two"))
         keys = stored(keys.select(F.xxhash64("one", "two").alias("key"), "doc_id"), "table-keys")
-        return keys.join(keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "key")
+        shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+        return keys.join(shared, "key"), sides
 
     def confirmed(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs (a, b) whose full shingle sets are similar enough."""
@@ -214,7 +216,8 @@ class NearDuplicates:
         sketches = stored(self.sketches(docs), "sketches")
         groups = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
         alone = sketches.join(groups.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        buckets = stored(self.tables(alone), "buckets")
+        buckets, sides = self.tables(alone)
+        buckets = stored(buckets, "buckets")
 
         central = buckets.groupBy("doc_id").agg(F.sum("members").alias("weight"))
         candidates = docs.select("doc_id", "text").join(central, "doc_id", "left_semi")
@@ -226,15 +229,19 @@ class NearDuplicates:
         stars = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         links = stored(self.confirmed(stars, sets), "confirmed-links")
 
-        rest = self._unresolved(members, sets, connected_components(links, "a", "b"))
+        rest = self._unresolved(members, sets, sides, connected_components(links, "a", "b"))
         links = links.unionAll(stored(self.confirmed(rest, sets), "confirmed-links"))
         components = connected_components(links, "a", "b").select(F.col("node").alias("stand_in"), "component")
         result = sketches.join(groups.withColumnRenamed("doc_id", "stand_in"), "digest", "left").join(components, "stand_in", "left")
         component = F.coalesce("component", "stand_in", "doc_id")
         return result.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
-    def _unresolved(self, members: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
-        """Pairs (a, b) that share a bucket, lie in different components, have not been compared and may be similar."""
+    def _unresolved(self, members: DataFrame, sets: DataFrame, sides: DataFrame, components: DataFrame) -> DataFrame:
+        """Pairs (a, b) that share a bucket, lie in different components, have not been compared and may be similar.
+
+        Of all the buckets that a pair shares, only the one of its smallest
+        common half keys forms it.
+        """
         named = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
             "key", "doc_id", "pivot", F.coalesce("component", "doc_id").alias("component")
         )
@@ -252,12 +259,17 @@ class NearDuplicates:
 
         # Even with all its shared shingles in common, a document may be too far from any other of its size.
         can_link = self._similar(F.col("shared"), F.col("size"), F.col("shared"))
-        sized = stored(sized.where(can_link), "open-buckets")
-        left = sized.where("component <> largest").select("key", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "size", "shared")))
-        right = sized.select("key", "largest", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "size", "shared")))
+        sized = sized.where(can_link)
+        outside = sized.where("component <> largest").select("key").distinct()
+        sized = stored(sized.join(outside, "key").join(sides, "doc_id"), "open-buckets")
+        columns = ("doc_id", "component", "size", "shared", "first", "second")
+        left = sized.where("component <> largest").select("key", *(F.col(c).alias(f"{c}_a") for c in columns))
+        right = sized.select("key", "largest", *(F.col(c).alias(f"{c}_b") for c in columns))
         most = F.least("shared_a", "shared_b")
         once = (F.col("component_b") == F.col("largest")) | (F.col("doc_id_a") < F.col("doc_id_b"))
-        pairs = left.join(right, "key").where((F.col("component_a") != F.col("component_b")) & once & self._similar(most, F.col("size_a"), F.col("size_b")))
+        common = (F.array_min(F.array_intersect(f"{side}_a", f"{side}_b")) for side in ("first", "second"))
+        may_link = (F.col("component_a") != F.col("component_b")) & once & self._similar(most, F.col("size_a"), F.col("size_b"))
+        pairs = left.join(right, "key").where(may_link & (F.xxhash64(*common) == F.col("key")))
         return pairs.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
 
 

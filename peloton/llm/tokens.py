@@ -5,14 +5,15 @@ from __future__ import annotations
 import os
 import sys
 import types
-from collections.abc import Iterable
 
 from peloton.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-#: Distinct chunks whose ids a Python worker remembers before it starts anew.
-REMEMBERED_CHUNKS = 400_000
+#: Distinct chunks, and words within them, whose ids a Python worker remembers before it starts anew.
+REMEMBERED = 900_000
+#: Longer chunks rarely come twice.
+LONGEST_REMEMBERED = 14
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -26,6 +27,38 @@ def worker_memory(name: str) -> dict:
     return home.__dict__.setdefault(name, {})
 
 
+class _Uncut(Exception):
+    """A chunk touches other white space than single spaces, so its text must be encoded whole."""
+
+
+class _Chunks(dict):
+    """Ids of the chunks seen so far; what is missing is encoded when it is asked for."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.cut, self.merge = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
+        self.words: dict[str, bytes] = {}
+
+    def __missing__(self, chunk: str) -> bytes:
+        if not chunk or chunk[0].isspace() or chunk[-1].isspace():
+            raise _Uncut
+        ids = self.encode(" " + chunk)
+        if len(chunk) <= LONGEST_REMEMBERED:
+            self[chunk] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        words, out = self.words, []
+        for word, _ in self.cut(text):
+            ids = words.get(word)
+            if ids is None:
+                ids = words[word] = b"".join([t.id.to_bytes(4, "little") for t in self.merge(word)])
+            out.append(ids)
+        return b"".join(out)
+
+
 class ByteLevelEncoder:
     """Encodes texts with a byte-level BPE tokenizer file into little-endian unsigned 32-bit ids.
 
@@ -37,47 +70,25 @@ class ByteLevelEncoder:
     """
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        from tokenizers import Tokenizer
-
         memory = worker_memory(path)
-        if "tokenizer" not in memory:
-            memory["tokenizer"] = Tokenizer.from_file(path)
-            memory["tokenizer"].encode_special_tokens = True
-            memory["chunks"] = {}
-        self.tokenizer, self.chunks = memory["tokenizer"], memory["chunks"]
-
-    def _encode(self, texts: list[str]) -> Iterable[bytes]:
-        import numpy as np
-
-        for i in range(0, len(texts), 20_000):
-            for e in self.tokenizer.encode_batch_fast(texts[i : i + 20_000], add_special_tokens=False):
-                yield np.array(e.ids, "<u4").tobytes()
+        if "chunks" not in memory:
+            memory["chunks"] = _Chunks(path)
+        self.chunks = memory["chunks"]
+        self.tokenizer = self.chunks.tokenizer
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes."""
         chunks = self.chunks
-        if len(chunks) > REMEMBERED_CHUNKS:
-            chunks.clear()
-        cut = [t.split(" ") for t in texts]
-        new: set[str] = set()
-        for parts in cut:
-            new.update(parts[1:])
-        unseen = [c for c in new if c not in chunks]
-        plain = [c for c in unseen if c and not c[0].isspace() and not c[-1].isspace()]
-        chunks.update(dict.fromkeys(unseen))
-        chunks.update(zip(plain, self._encode([" " + c for c in plain]), strict=True))
-        # The first chunk has no space before it.
-        heads = list(self._encode([parts[0] for parts in cut]))
-        out: list[bytes | None] = []
-        whole = []
-        for i, (head, parts) in enumerate(zip(heads, cut, strict=True)):
-            ids = [chunks[c] for c in parts[1:]]
-            if None in ids or (ids and parts[0][-1:].isspace()):
-                whole.append(i)
-                out.append(None)
-            else:
-                out.append(head + b"".join(ids))
-        for i, ids in zip(whole, self._encode([texts[i] for i in whole]), strict=True):
-            out[i] = ids
+        for memory in (chunks, chunks.words):
+            if len(memory) > REMEMBERED:
+                memory.clear()
+        known, out = chunks.__getitem__, []
+        for text in texts:
+            head, *rest = text.split(" ")
+            try:
+                if head[-1:].isspace():
+                    raise _Uncut
+                out.append(chunks.encode(head) + b"".join(map(known, rest)))
+            except _Uncut:
+                out.append(chunks.encode(text))
         return out

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peloton.llm import exact_dedup, near_dedup, packing, quality, token_files, toxicity
+from peloton.llm import exact_dedup, near_dedup, neighbours, packing, personal_data, pieces, quality, token_files, toxicity
 from peloton.llm.tokens import tokenizer_file
 from peloton.session import work_path
 
@@ -39,11 +39,30 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.NearDuplicates(width=4, percent=80).find(_table(spark, folder, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    vectors = neighbours.usable_vectors(_table(spark, folder, "embeddings"))
+    return neighbours.nearest(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data: counts by kind, a digest of the fixed patterns' spans, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    counts = [personal_data.count_of("_known", kind).alias(f"n_{kind}") for kind in personal_data.PATTERNS]
+    known = F.sha2(personal_data.written(F.col("_known")), 256)
+    return found.select("doc_id", *counts, known.alias("base_sha256"), personal_data.written(F.col("_spans")).alias("spans"))
+
+
 def identical_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of its group of identical texts."""
     return exact_dedup.identical_texts(_table(spark, folder, "documents"))
 
 
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, checked by decoding them again."""
+    return pieces.encode_pieces(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document; fold 2 of 4 is held out from learning."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peloton.llm import exact_dedup, near_dedup, neighbours, packing, personal_data, pieces, quality, token_files, toxicity
+from peloton.llm import exact_dedup, near_dedup, neighbours, packing, personal_data, pieces, quality, repeats, token_files, toxicity
 from peloton.llm.tokens import tokenizer_file
 from peloton.session import work_path
 
@@ -19,6 +19,12 @@ def _fold_of(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur elsewhere too."""
+    cut = repeats.remove_repeats(_table(spark, folder, "documents"), length=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; fold 0 of 5 is held out from learning."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")

@@ -58,6 +58,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     n = len(text)
     if n == 1:
         return np.zeros(1, np.int64)
+    if text.max() < 1 << 16:
+        text = text.astype(np.uint16)  # numpy sorts these by radix
     # A suffix is small if it sorts before the next one; equal characters decide as the next different one does.
     turn = np.flatnonzero(text[:-1] != text[1:])
     small = np.ones(n, bool)

@@ -31,6 +31,17 @@ class _Uncut(Exception):
     """A chunk touches other white space than single spaces, so its text must be encoded whole."""
 
 
+class _Letters(dict):
+    """How the tokenizer writes the bytes of each character, as a table for str.translate."""
+
+    def __init__(self, cut):
+        self.cut = cut
+
+    def __missing__(self, code: int) -> str:
+        written = self[code] = "".join(part for part, _ in self.cut(chr(code)))
+        return written
+
+
 class _Chunks(dict):
     """Ids of the chunks seen so far; what is missing is encoded when it is asked for."""
 
@@ -39,24 +50,30 @@ class _Chunks(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.cut, self.merge = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
+        self.letters = _Letters(self.cut)
         self.words: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
         if not chunk or chunk[0].isspace() or chunk[-1].isspace():
             raise _Uncut
-        ids = self.encode(" " + chunk)
+        if chunk.isalpha():  # a space and letters are always one word
+            ids = self.word((" " + chunk).translate(self.letters))
+        elif chunk[-1] in ".," and chunk[:-1].isalpha():
+            ids = self[chunk[:-1]] + self.word(chunk[-1])
+        else:
+            ids = self.encode(" " + chunk)
         if len(chunk) <= LONGEST_REMEMBERED:
             self[chunk] = ids
         return ids
 
+    def word(self, word: str) -> bytes:
+        ids = self.words.get(word)
+        if ids is None:
+            ids = self.words[word] = b"".join([t.id.to_bytes(4, "little") for t in self.merge(word)])
+        return ids
+
     def encode(self, text: str) -> bytes:
-        words, out = self.words, []
-        for word, _ in self.cut(text):
-            ids = words.get(word)
-            if ids is None:
-                ids = words[word] = b"".join([t.id.to_bytes(4, "little") for t in self.merge(word)])
-            out.append(ids)
-        return b"".join(out)
+        return b"".join([self.word(word) for word, _ in self.cut(text)])
 
 
 class ByteLevelEncoder:

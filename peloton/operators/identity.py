@@ -1,10 +1,8 @@
 """Linking registrations of one person across races.
 
 Registrations are linked when they share a UCI id, a licence or an e-mail
-address (trimmed, lower-cased); persons are the connected components. The
-components are found by min-label propagation over the bipartite graph of
-registrations and identifier values, with pointer jumping, each round cut
-from its lineage by a reliable checkpoint.
+address (without outer white space, lower-cased); persons are the connected
+components.
 """
 
 from __future__ import annotations
@@ -12,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peloton.session import shared_dir
+from peloton.operators.components import connected_components
 
 
 def identity_keys(riders: DataFrame) -> DataFrame:
     """Distinct (rider_id, key) pairs; the key names the kind of identifier and its value."""
-    email = F.lower(F.trim(F.col("email")))
+    email = F.lower(F.regexp_replace("email", r"^\s+|\s+$", ""))
     keys = F.array(
         F.when(F.col("uci_id").isNotNull(), F.concat(F.lit("u:"), F.col("uci_id"))),
         F.when(F.col("licence").isNotNull(), F.concat(F.lit("l:"), F.col("licence"))),
@@ -30,36 +28,15 @@ def identity_keys(riders: DataFrame) -> DataFrame:
     )
 
 
-def connected_persons(riders: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_persons(riders: DataFrame) -> DataFrame:
     """One row per rider_id with person_id, the smallest rider_id of its component.
 
-    Each round: every identifier takes the smallest label among its
-    registrations, every registration the smallest label among its
-    identifiers, then labels jump to their label's label. Grouping by the
-    identifier is a partial aggregation, so an identifier shared by a huge
-    number of registrations does not overload one task. The loop ends when a
-    round changes no label.
+    Every registration is linked to the smallest one that shares an identifier
+    with it, which joins all that share it without forming their pairs.
     """
-    shared_dir(riders.sparkSession)
-    edges = identity_keys(riders).checkpoint()
-    labels = riders.select("rider_id").distinct().withColumn("label", F.col("rider_id")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "rider_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        via_keys = edges.join(key_min, "key").groupBy("rider_id").agg(F.min("key_label").alias("cand"))
-        stepped = labels.join(via_keys, "rider_id", "left").select(
-            "rider_id", F.least("label", F.coalesce("cand", "label")).alias("label")
-        )
-        parents = stepped.select(F.col("rider_id").alias("_parent"), F.col("label").alias("_parent_label"))
-        jumped = stepped.join(parents, stepped["label"] == parents["_parent"], "left").select(
-            "rider_id", F.least("label", F.coalesce("_parent_label", "label")).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "rider_id")
-            .filter(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity resolution did not converge in {max_rounds} rounds")
-    return labels.select("rider_id", F.col("label").alias("person_id"))
+    keys = identity_keys(riders)
+    smallest = keys.groupBy("key").agg(F.min("rider_id").alias("smallest"))
+    persons = connected_components(keys.join(smallest, "key"), "rider_id", "smallest")
+    persons = persons.select(F.col("node").alias("rider_id"), F.col("component").alias("person_id"))
+    everyone = riders.select("rider_id").distinct()
+    return everyone.join(persons, "rider_id", "left").select("rider_id", F.coalesce("person_id", "rider_id").alias("person_id"))

@@ -29,7 +29,10 @@ def _standings(spark: SparkSession, folder: str, rules: Rules = Rules()) -> Race
 # Current inputs -------------------------------------------------------------
 
 def merge_result_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    return _standings(spark, folder).current_results
+    """Store the current result of every race, stage and bib as table `current_results`, replacing it, and return it."""
+    current = _standings(spark, folder).current_results
+    tables.replace_table(current, "current_results", work_path(spark, "tables"))
+    return tables.read_table(spark, "current_results")
 
 
 def current_roster(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,7 +378,7 @@ def ingest_race_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 # Streams --------------------------------------------------------------------------------
 
 def _result_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return live.stream_files(spark, folder, schemas.STAGE_RESULTS, "stage_results.parquet")
+    return live.stream_table(spark, f"{folder}/stage_results.parquet", schemas.STAGE_RESULTS)
 
 
 def stream_result_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -413,7 +416,7 @@ def stream_general_classification(spark: SparkSession, folder: str) -> DataFrame
 def stream_points_classification(spark: SparkSession, folder: str) -> DataFrame:
     root = work_path(spark, "live-points")
     handler = live.LivePoints(RaceTables(spark, folder), f"{root}/entries", f"{root}/points")
-    stream = live.stream_files(spark, folder, schemas.RAW_PLACINGS, "raw_placings.parquet")
+    stream = live.stream_table(spark, f"{folder}/raw_placings.parquet", schemas.RAW_PLACINGS)
     live.run_available(stream, handler, f"{root}/checkpoint")
     out = spark.read.parquet(f"{root}/points")
     return out.select(*[F.col(c).cast("bigint") if c == "race_id" else F.col(c)

@@ -32,12 +32,12 @@ from peloton.tables import RaceTables, RacesSubset
 ENTRY_LOG = T.StructType(RAW_PLACINGS.fields + [T.StructField("batch_id", T.LongType())])
 
 
-def stream_files(spark: SparkSession, folder: str, schema, glob: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in a folder whose names match glob."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+def stream_table(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+    """A stream of a Parquet table, which may be one file or a folder of part files that grows."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

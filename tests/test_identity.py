@@ -36,3 +36,12 @@ def test_components_match_brute_force(spark):
     )
     got = {r.rider_id: r.person_id for r in connected_persons(df).collect()}
     assert got == brute_force(list(dict.fromkeys(rows)))
+
+
+def test_long_chain_in_unfavourable_order(spark):
+    # A made-up chain of 300 registrations, each sharing one licence with the next, with shuffled ids.
+    ids = [(i * 7919) % 300 for i in range(300)]
+    rows = [(a, None, f"L{i}", None) for i, a in enumerate(ids)] + [(b, None, f"L{i}", None) for i, b in enumerate(ids[1:])]
+    df = spark.createDataFrame([*rows, (1000, None, None, "\tx@x.org\n"), (1001, None, None, "X@x.org")], "rider_id long, uci_id string, licence string, email string")
+    got = {r.rider_id: r.person_id for r in connected_persons(df).collect()}
+    assert got == dict.fromkeys(ids, 0) | {1000: 1000, 1001: 1000}

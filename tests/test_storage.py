@@ -29,6 +29,16 @@ def test_replace_table_is_whole_and_idempotent(spark, sf001):
     assert read_table(spark, "schedule_test", ["race_id", "lap"]).columns == ["race_id", "lap"]
 
 
+def test_replacing_a_partitioned_table_leaves_no_old_race(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    df = spark.createDataFrame([(1, "2026", 5), (2, "b", 6)], "race_id long, stage string, n int")
+    replace_table(df, "partitioned_test", root, ["race_id", "stage"])
+    replace_table(df.where("race_id = 1"), "partitioned_test", root, ["race_id", "stage"])
+    stored = read_table(spark, "partitioned_test")
+    assert stored.dtypes == df.dtypes
+    assert [tuple(r) for r in stored.collect()] == [(1, "2026", 5)]
+
+
 def test_reports_one_output_per_title(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/reports"
     df = spark.createDataFrame([("a", 2), ("a", 1), ("b", 1)], "title string, position int")
@@ -52,13 +62,24 @@ def test_stream_upsert_survives_restart_and_late_rows(spark, sf0001):
     land(0)
     land(1)
     handler = live.LiveResults(RaceTables(spark, sf0001), f"{root}/current")
-    stream = live.stream_files(spark, src, STAGE_RESULTS, "stage_results_*", max_files=1)
+    stream = live.stream_table(spark, src, STAGE_RESULTS, max_files=1)
     live.run_available(stream, handler, f"{root}/checkpoint")
     # Restart with the same checkpoint after a later file lands, and replay nothing twice.
     land(2)
-    stream = live.stream_files(spark, src, STAGE_RESULTS, "stage_results_*", max_files=1)
+    stream = live.stream_table(spark, src, STAGE_RESULTS, max_files=1)
     live.run_available(stream, handler, f"{root}/checkpoint")
     got = live.read_partitioned(spark, f"{root}/current", STAGE_RESULTS).select(*STAGE_RESULTS.fieldNames())
     want = merge_result_corrections(rows)
     assert got.count() == want.count(), (got.count(), want.count())
     assert _rows_equal(got, want), (got.exceptAll(want).limit(3).collect(), want.exceptAll(got).limit(3).collect())
+
+
+def test_streams_read_tables_stored_as_a_file_or_a_folder(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = f"{sf0001}/stage_results.parquet"
+    spark.read.parquet(table).repartition(3).write.parquet(f"{folder}/stage_results.parquet")
+    for n, path in enumerate((table, f"{folder}/stage_results.parquet")):
+        stream = live.stream_table(spark, path, STAGE_RESULTS)
+        query = stream.writeStream.format("memory").queryName(f"streamed_{n}").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert spark.table(f"streamed_{n}").count() == spark.read.parquet(table).count()

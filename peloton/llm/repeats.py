@@ -21,8 +21,9 @@ from peloton.session import ship_with_tasks, stored
 ship_with_tasks(__name__)
 
 BASE = 0x9E3779B97F4A7C15
-#: Bytes of text that are hashed, or sorted, at once.
+#: Bytes of text that are hashed at once, and that make a suffix array; larger arrays take less time a byte, but more memory.
 BLOCK = 1 << 20
+SHARD = 3 << 20
 #: Different stretches with one anchor that a single shard takes; more of them get longer anchors.
 SHARD_STRETCHES = 2000
 
@@ -117,7 +118,7 @@ def _sorted_shards(stretches: DataFrame, length: int) -> DataFrame:
         size = 0
         for batch in batches:
             for row in batch.to_pylist():
-                if size > BLOCK and row["anchor"] != shard[-1]["anchor"]:
+                if size > SHARD and row["anchor"] != shard[-1]["anchor"]:
                     yield runs(shard)
                     shard, size = [], 0
                 shard.append(row)

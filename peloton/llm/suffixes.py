@@ -13,8 +13,12 @@ def _rank_among_equals(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
     """Each element's number among equal ones before it; the distinct values and their counts."""
     order = np.argsort(values, kind="stable")
     ordered = values[order]
-    first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-    counts = np.diff(np.r_[first, len(values)])
+    edges = np.flatnonzero(ordered[1:] != ordered[:-1]) + 1
+    first = np.zeros(len(edges) + 1, np.int64)
+    first[1:] = edges
+    counts = np.full(len(first), len(values))
+    counts[:-1] = edges
+    counts -= first
     rank = np.empty(len(values), np.int64)
     rank[order] = np.arange(len(values)) - np.repeat(first, counts)
     return rank, ordered[first], counts

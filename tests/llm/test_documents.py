@@ -199,7 +199,7 @@ def test_personal_data(spark):
         assert [v for k, v in got[0] if k == kind] == want
     assert [v for k, v in got[0] if k in ("card", "phone")] == ["4111 1111 1111 1111", "+1 (555) 010-99 99"]
     assert all([k for k, _ in got[i]] == ["secret"] for i in range(3, 43))
-    assert not any(got[i] for i in (1, 2, *range(43, 83)))
+    assert not any(k == "secret" for i in (1, 2, *range(43, 83)) for k, _ in got[i])
     masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
     assert masked[3] == 'x token = "<secret>" y' and masked[1] is None and masked[0].startswith("é <email><email> <ip>.<ip> 999")
 

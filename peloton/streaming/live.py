@@ -37,7 +37,9 @@ def stream_table(spark: SparkSession, path: str, schema, max_files: int | None =
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    path = path.rstrip("/")
+    # Spark takes a plain path for a folder; a pattern that only the path matches stands for either.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -381,44 +381,40 @@ def _result_stream(spark: SparkSession, folder: str) -> DataFrame:
     return live.stream_table(spark, f"{folder}/stage_results.parquet", schemas.STAGE_RESULTS)
 
 
-def stream_result_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream all result deliveries into the current results table; returns the table."""
-    root = work_path(spark, "live-results")
+def stream_result_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream all result deliveries into the current results table; returns the table.
+
+    Like every stream here, it keeps its tables and its progress below root. Run
+    it with the same root again to go on where it stopped; without one, it starts anew.
+    """
+    root = root or work_path(spark, "live-results")
     handler = live.LiveResults(RaceTables(spark, folder), f"{root}/current_results")
     live.run_available(_result_stream(spark, folder), handler, f"{root}/checkpoint")
-    return live.read_partitioned(spark, f"{root}/current_results", schemas.STAGE_RESULTS).select(
-        *schemas.STAGE_RESULTS.fieldNames()
-    )
+    return live.read_partitioned(spark, f"{root}/current_results", schemas.STAGE_RESULTS).drop("race_part")
 
 
-def stream_stage_positions(spark: SparkSession, folder: str) -> DataFrame:
-    root = work_path(spark, "live-stages")
+def stream_stage_positions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Keep the ranking of every stage up to date as results arrive; returns the rankings."""
+    root = root or work_path(spark, "live-stages")
     handler = live.LiveResults(RaceTables(spark, folder), f"{root}/current_results",
                                stage_positions_table=f"{root}/stage_positions")
     live.run_available(_result_stream(spark, folder), handler, f"{root}/checkpoint")
-    out = spark.read.parquet(f"{root}/stage_positions")
-    return out.select(*[F.col(c).cast("bigint") if c == "race_id" else F.col(c)
-                        for c in ["race_id", "stage", "category", "position", "bib", "last_name", "first_name",
-                                  "net_us", "time_text"]])
+    return live.read_partitioned(spark, f"{root}/stage_positions", live.STAGE_POSITIONS).drop("race_part")
 
 
-def stream_general_classification(spark: SparkSession, folder: str) -> DataFrame:
-    root = work_path(spark, "live-overall")
+def stream_general_classification(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Keep the individual overall standings up to date as results arrive; returns the standings."""
+    root = root or work_path(spark, "live-overall")
     handler = live.LiveResults(RaceTables(spark, folder), f"{root}/current_results",
                                general_classification_table=f"{root}/general_classification")
     live.run_available(_result_stream(spark, folder), handler, f"{root}/checkpoint")
-    out = spark.read.parquet(f"{root}/general_classification")
-    return out.select(*[F.col(c).cast("bigint") if c == "race_id" else F.col(c)
-                        for c in ["race_id", "category", "position", "bib", "last_name", "first_name", "time_us",
-                                  "time_text", "stages_counted"]])
+    return live.read_partitioned(spark, f"{root}/general_classification", live.GENERAL_CLASSIFICATION).drop("race_part")
 
 
-def stream_points_classification(spark: SparkSession, folder: str) -> DataFrame:
-    root = work_path(spark, "live-points")
+def stream_points_classification(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Keep the points standings up to date as entries of the prize forms arrive; returns the standings."""
+    root = root or work_path(spark, "live-points")
     handler = live.LivePoints(RaceTables(spark, folder), f"{root}/entries", f"{root}/points")
     stream = live.stream_table(spark, f"{folder}/raw_placings.parquet", schemas.RAW_PLACINGS)
     live.run_available(stream, handler, f"{root}/checkpoint")
-    out = spark.read.parquet(f"{root}/points")
-    return out.select(*[F.col(c).cast("bigint") if c == "race_id" else F.col(c)
-                        for c in ["race_id", "category", "prize_type", "position", "bib", "first_name",
-                                  "last_name", "points"]])
+    return live.read_partitioned(spark, f"{root}/points", live.POINTS).drop("race_part")

@@ -1,35 +1,46 @@
 """Live results and standings from streamed deliveries.
 
 Result deliveries and prize-form entries arrive as files in a folder and are
-read with Structured Streaming. Each micro-batch is applied with
-foreachBatch:
-
-* the current results table is upserted: the batch is merged with the stored
-  rows of the (race, stage) partitions it touches, latest delivery winning,
-  and only those partitions are rewritten;
-* standings are recomputed for the touched races only and their partitions
-  replaced.
-
-Every step is idempotent (merging already applied rows changes nothing, and a
-replayed batch rewrites the same partitions with the same rows), so the
-at-least-once replay of foreachBatch after a failure or restart neither loses
-nor double-applies rows. Progress lives in the checkpoint folder; late rows
-are applied whatever their delay, because no watermark drops anything.
+read with Structured Streaming. Each micro-batch is applied with foreachBatch:
+
+* its rows are added to a log, below folders of their own, so nothing that
+  arrived earlier is ever rewritten;
+* the current results and the standings of the races in the touched storage
+  partitions are computed anew from the log and replace the old ones.
+
+A replayed batch replaces its own part of the log with the same rows, and
+everything else follows from the log. So a stop at any moment, also in the
+middle of a write, neither loses nor double-applies rows. Progress lives in the
+checkpoint folder; late rows are applied whatever their delay, because no
+watermark drops anything.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from peloton.operators import results
 from peloton.plans.standings import RaceStandings
 from peloton.schemas import RAW_PLACINGS, STAGE_RESULTS
-from peloton.session import shared_dir
 from peloton.tables import RaceTables, RacesSubset
 
-ENTRY_LOG = T.StructType(RAW_PLACINGS.fields + [T.StructField("batch_id", T.LongType())])
+STAGE_POSITIONS = ("race_id long, stage string, category string, position int, bib long, last_name string, "
+                   "first_name string, net_us long, time_text string")
+GENERAL_CLASSIFICATION = ("race_id long, category string, position int, bib long, last_name string, "
+                          "first_name string, time_us long, time_text string, stages_counted int")
+POINTS = ("race_id long, category string, prize_type string, position int, bib long, first_name string, "
+          "last_name string, points long")
+
+#: Storage partitions of every live table. A race always lies in the same one, so a batch names what it touches
+#: by at most this many numbers, however many races there are.
+PARTS = 256
+
+
+def race_part() -> Column:
+    """The storage partition of a row's race."""
+    return F.coalesce(F.pmod("race_id", F.lit(PARTS)), F.lit(0)).cast("int")
 
 
 def stream_table(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -49,32 +60,41 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A partitioned Parquet table with declared types, or an empty one before the first write.
-
-    The declared schema also fixes the types of the partition columns.
-    """
+def read_partitioned(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """A live table with its declared columns, empty before the first write."""
+    empty = spark.createDataFrame([], schema)
     if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+        return empty
+    stored = spark.read.schema(T.StructType([*empty.schema.fields, T.StructField("race_part", T.IntegerType())]))
+    return stored.parquet(path).where("race_id is not null").select(*empty.columns, "race_part")
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: list[str]) -> None:
-    """Replace only the partitions present in df."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    """Replace only the partitions present in df; rows of one partition may be written by several tasks."""
+    df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
-def upsert_current_results(batch: DataFrame, table: str) -> DataFrame:
-    """Merge a batch of deliveries into the stored current results; returns the touched (race_id, stage)."""
-    spark = batch.sparkSession
-    shared_dir(spark)
-    touched = batch.select("race_id", "stage").distinct().checkpoint()
-    stored = read_partitioned(spark, table, STAGE_RESULTS)
-    affected = stored.join(F.broadcast(touched), ["race_id", "stage"], "left_semi")
-    merged = results.merge_result_corrections(affected.unionByName(batch.select(*STAGE_RESULTS.fieldNames())))
-    # Materialise before writing: the merge reads the partitions it replaces.
-    overwrite_partitions(merged.checkpoint(), table, ["race_id", "stage"])
-    return touched
+def replace_parts(df: DataFrame, path: str, parts: list[int]) -> None:
+    """Replace the given partitions whole, also those for which df has no rows.
+
+    An empty row without a race stands in every partition, so that Spark
+    replaces it in any case; `read_partitioned` leaves these rows out.
+    """
+    marks = df.sparkSession.createDataFrame([(part,) for part in parts], "race_part int")
+    rows = df.withColumn("race_part", race_part()).unionByName(marks, allowMissingColumns=True)
+    overwrite_partitions(rows, path, ["race_part"])
+
+
+def add_to_log(batch: DataFrame, batch_id: int, path: str) -> tuple[DataFrame, list[int]]:
+    """Keep the rows of a batch; returns the partitions it touches and every row kept for them so far."""
+    parts = sorted(r.race_part for r in batch.select(race_part().alias("race_part")).distinct().collect())
+    if not parts:
+        return batch, parts
+    rows = batch.withColumn("race_part", race_part()).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    overwrite_partitions(rows, path, ["race_part", "batch_id"])
+    # Only the folders of the touched partitions are listed and read.
+    log = batch.sparkSession.read.schema(rows.schema).option("basePath", path)
+    return log.parquet(*[f"{path}/race_part={part}" for part in parts]).select(*batch.columns), parts
 
 
 class LiveResults:
@@ -88,20 +108,17 @@ class LiveResults:
         self.gc_table = general_classification_table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        touched = upsert_current_results(batch, self.current_table)
-        if not (self.stage_positions_table or self.gc_table):
+        deliveries, parts = add_to_log(batch.select(*STAGE_RESULTS.fieldNames()), batch_id, f"{self.current_table}_log")
+        if not parts:
             return
-        races = touched.select("race_id").distinct()
-        current = read_partitioned(spark, self.current_table, STAGE_RESULTS).join(
-            F.broadcast(races), "race_id", "left_semi"
-        )
-        standings = RaceStandings(RacesSubset(self.tables, races), current_results=current)
+        replace_parts(results.merge_result_corrections(deliveries), self.current_table, parts)
+        current = read_partitioned(batch.sparkSession, self.current_table, STAGE_RESULTS)
+        current = current.where(F.col("race_part").isin(parts)).drop("race_part")
+        standings = RaceStandings(RacesSubset(self.tables, race_part().isin(parts)), current_results=current)
         if self.stage_positions_table:
-            positions = standings.stage_positions().join(F.broadcast(touched), ["race_id", "stage"], "left_semi")
-            overwrite_partitions(positions, self.stage_positions_table, ["race_id", "stage"])
+            replace_parts(standings.stage_positions(), self.stage_positions_table, parts)
         if self.gc_table:
-            overwrite_partitions(standings.general_classification(with_laps=False), self.gc_table, ["race_id"])
+            replace_parts(standings.general_classification(with_laps=False), self.gc_table, parts)
 
 
 class LivePoints:
@@ -113,15 +130,11 @@ class LivePoints:
         self.points_table = points_table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Each batch owns one log partition, so a replayed batch replaces itself.
-        entries = batch.select(*RAW_PLACINGS.fieldNames()).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        overwrite_partitions(entries, self.log_table, ["batch_id"])
-        races = batch.select("race_id").distinct()
-        log = spark.read.schema(ENTRY_LOG).parquet(self.log_table).drop("batch_id")
-        subset = RacesSubset(self.tables, races, replace={"raw_placings": log})
-        points = RaceStandings(subset).points_classification(match_prize_type=False)
-        overwrite_partitions(points, self.points_table, ["race_id"])
+        entries, parts = add_to_log(batch.select(*RAW_PLACINGS.fieldNames()), batch_id, self.log_table)
+        if not parts:
+            return
+        subset = RacesSubset(self.tables, race_part().isin(parts), replace={"raw_placings": entries})
+        replace_parts(RaceStandings(subset).points_classification(match_prize_type=False), self.points_table, parts)
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:

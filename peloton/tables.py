@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from peloton.schemas import TABLES
 
@@ -63,23 +62,17 @@ class RaceTables:
 
 
 class RacesSubset(RaceTables):
-    """The race tables restricted to the races listed in a small DataFrame of race_id.
+    """The race tables restricted to the races that a condition on race_id keeps; rule tables pass whole."""
 
-    Every race-keyed table is semi-joined with the list (broadcast: the list
-    holds the races touched by one batch of input), rule tables pass whole.
-    """
-
-    def __init__(self, tables: RaceTables, race_ids: DataFrame, replace: dict[str, DataFrame] | None = None):
+    def __init__(self, tables: RaceTables, keep: Column, replace: dict[str, DataFrame] | None = None):
         """replace: tables to take from the given DataFrames instead of the folder."""
         super().__init__(tables.spark, tables.folder)
         self._base = tables
-        self._ids = race_ids.select("race_id").distinct()
+        self._keep = keep
         self._replace = replace or {}
 
     def _read(self, name: str) -> DataFrame:
         df = self._replace.get(name)
         if df is None:
             df = getattr(self._base, name)
-        if "race_id" not in df.columns:
-            return df
-        return df.join(F.broadcast(self._ids), "race_id", "left_semi")
+        return df.where(self._keep) if "race_id" in df.columns else df

@@ -5,10 +5,12 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from peloton.operators.results import merge_result_corrections
-from peloton.schemas import STAGE_RESULTS
+from peloton.plans import jobs
+from peloton.schemas import STAGE_RESULTS, TABLES
 from peloton.sources.reports import read_reports, write_reports
 from peloton.sources.tables import read_table, replace_table
 from peloton.streaming import live
@@ -83,3 +85,44 @@ def test_streams_read_tables_stored_as_a_file_or_a_folder(spark, sf0001):
         query = stream.writeStream.format("memory").queryName(f"streamed_{n}").trigger(availableNow=True).start()
         query.awaitTermination()
         assert spark.table(f"streamed_{n}").count() == spark.read.parquet(table).count()
+
+
+@pytest.mark.parametrize("job,table", [
+    ("stage_positions", "stage_results"), ("general_classification", "stage_results"),
+    ("points_classification", "raw_placings"),
+])
+def test_stopped_streams_go_on_below_the_same_root(spark, sf0001, job, table):
+    folder, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for name in TABLES:
+        if name != table:
+            os.symlink(f"{sf0001}/{name}.parquet", f"{folder}/{name}.parquet")
+    rows = spark.read.parquet(f"{sf0001}/{table}.parquet").withColumn("_half", F.abs(F.hash("bib", "stage")) % 2)
+    stream = getattr(jobs, f"stream_{job}")
+    for half in (0, 1):
+        rows.where(F.col("_half") == half).drop("_half").write.mode("append").parquet(f"{folder}/{table}.parquet")
+        got = stream(spark, folder, root)
+        assert _rows_equal(got, getattr(jobs, job)(spark, folder).select(*got.columns))
+    batches = os.listdir(f"{root}/checkpoint/commits")
+    assert _rows_equal(stream(spark, folder, root), got)
+    assert os.listdir(f"{root}/checkpoint/commits") == batches
+
+
+def test_a_replayed_batch_changes_nothing_and_emptied_stages_lose_their_ranking(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    handler = live.LiveResults(RaceTables(spark, sf0001), f"{root}/current", f"{root}/positions")
+
+    def delivery(result_id, time_text):
+        at = dt.datetime(2026, 5, 1, 12, result_id)
+        row = (result_id, 1, "2026", "Elite", 1, 900, "Muster", "Kim", 5, time_text, None, at)  # made up for the test
+        return spark.createDataFrame([row], STAGE_RESULTS)
+
+    def positions():
+        return [(r.stage, r.bib) for r in live.read_partitioned(spark, f"{root}/positions", live.STAGE_POSITIONS).collect()]
+
+    for _ in range(2):
+        handler(delivery(1, "1:00:00"), 0)
+        assert positions() == [("2026", 900)]
+    for _ in range(2):
+        handler(delivery(2, "unreadable"), 1)
+        assert positions() == []
+    assert live.read_partitioned(spark, f"{root}/current", STAGE_RESULTS).count() == 1

@@ -35,13 +35,28 @@ def award_prizes(schedule: DataFrame, placings: DataFrame, roster: DataFrame,
     )
 
 
-def points_totals(awards: DataFrame) -> DataFrame:
-    """Summed credits per race, category, prize type and rider; unit is ignored."""
-    return awards.groupBy("race_id", "category", "prize_type", "bib").agg(
+def points_totals(awards: DataFrame, by: tuple[str, ...] = ("race_id", "category", "prize_type")) -> DataFrame:
+    """Summed credits per rider within the groups of `by`; unit is ignored."""
+    return awards.groupBy(*by, "bib").agg(
         F.first("first_name").alias("first_name"),
         F.first("last_name").alias("last_name"),
         F.sum("credit").alias("points"),
-    ).select("race_id", "category", "prize_type", "bib", "first_name", "last_name", "points")
+    ).select(*by, "bib", "first_name", "last_name", "points")
+
+
+def unclaimed_prizes(schedule: DataFrame, awards: DataFrame, raw_placings: DataFrame) -> DataFrame:
+    """Offered prizes without an award, with the number of filled form rows for them.
+
+    No entries mean an open or missing form line; entries without an award name
+    an unknown chip or a bib that is not on the roster.
+    """
+    keys = ["race_id", "stage", "category", "prize_type", "lap", "place"]
+    entries = (
+        raw_placings.filter(F.col("bib").isNotNull() | F.col("chip").isNotNull())
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("entries"))
+    )
+    open_ = schedule.select(*keys).distinct().join(awards.select(*keys), keys, "left_anti")
+    return open_.join(entries, keys, "left").select(*keys, F.coalesce("entries", F.lit(0)).cast("bigint").alias("entries"))
 
 
 def _time_awards(awards: DataFrame, time_prize_type: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peloton.functions.durations import duration_text
-from peloton.operators import identity, results, roster, sheets
+from peloton.operators import identity, prizes, results, roster, sheets
 from peloton import schemas
 from peloton.plans import ingest, publish, reports, season
 from peloton.plans.standings import RaceStandings
@@ -375,6 +375,37 @@ def ingest_race_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def stage_points_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return _standings(spark, folder).stage_points()
+
+
+def team_stage_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return _standings(spark, folder).team_stage_positions()
+
+
+def unclaimed_prizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Prizes that nobody has been credited with, for officials to complete or correct their forms."""
+    s = _standings(spark, folder)
+    return prizes.unclaimed_prizes(s.t.prize_schedule, s.awards(match_prize_type=True), s.t.raw_placings)
+
+
+def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Riders whose overall place or time changed through results delivered after the day of their stage."""
+    s = _standings(spark, folder)
+    late = reports.late_result_rows(s.t.stage_results, s.t.stages, s.current_results).select("result_id")
+    on_time = results.merge_result_corrections(s.t.stage_results.join(late, "result_id", "left_anti"))
+    first = RaceStandings(s.t, s.rules, current_results=on_time)
+    return reports.changed_standings(first.general_classification(), s.general_classification())
+
+
+def publish_points_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.publish_points_reports(_standings(spark, folder), work_path(spark, "points-reports"))
+
+
+def publish_team_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.publish_team_reports(_standings(spark, folder), work_path(spark, "team-reports"))
+
+
 # Streams --------------------------------------------------------------------------------
 
 def _result_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,28 @@ def publish_standings_reports(s: RaceStandings, path: str) -> DataFrame:
     return read_reports(s.t.spark, path).select(*REPORT_COLUMNS)
 
 
+def _publish_groups(ranked: DataFrame, path: str, by: list[str], columns: list[str]) -> DataFrame:
+    """Write one titled output per group, ordered by position; returns what was written.
+
+    Folders are named by the group's values as JSON, so groups whose titles are equal stay apart.
+    """
+    rows = titled(ranked, by).withColumn("report", F.to_json(F.struct(*by)))
+    write_reports(rows.select("report", *columns), path, ["report"], ["position"])
+    return read_reports(ranked.sparkSession, path).select(*columns)
+
+
+def publish_points_reports(s: RaceStandings, path: str) -> DataFrame:
+    """One output per race, category and prize type with the points standings."""
+    columns = ["title", "race_id", "category", "prize_type", "position", "bib", "first_name", "last_name", "points"]
+    return _publish_groups(s.points_classification(), path, ["race_id", "category", "prize_type"], columns)
+
+
+def publish_team_reports(s: RaceStandings, path: str) -> DataFrame:
+    """One output per race and category with the team standings."""
+    columns = ["title", "race_id", "category", "position", "team", "time_text"]
+    return _publish_groups(s.team_classification(), path, ["race_id", "category"], columns)
+
+
 def export_prize_forms(schedule: DataFrame, path: str) -> DataFrame:
     """Write blank entry forms, one per race and title, ordered by lap, prize type and place."""
     forms = prizes.prize_forms(schedule)

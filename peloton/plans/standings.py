@@ -8,6 +8,7 @@ the same plan fragments.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -153,6 +154,12 @@ class RaceStandings:
             duration_text("net_us").alias("time_text"),
         )
 
+    def stage_points(self) -> DataFrame:
+        """Riders ranked on every stage per category and prize type by points, highest first, ties by bib."""
+        by = ("race_id", "stage", "category", "prize_type")
+        ranked = assign_positions(prizes.points_totals(self.awards(), by), list(by), [("points", False), ("bib", True)])
+        return ranked.select(*by, "position", "bib", "first_name", "last_name", "points")
+
     @cached_property
     def _team_sizes(self) -> tuple[DataFrame, int]:
         sizes = broadcast_if_small(self.t.team_sizes.select("category", "n"))
@@ -175,10 +182,10 @@ class RaceStandings:
             F.sum("net_us").alias("time_us"), F.count(F.lit(1)).cast("int").alias("times_counted")
         )
 
-    def _rank_teams(self, totals: DataFrame) -> DataFrame:
-        ranked = assign_positions(totals, ["race_id", "category"], [("time_us", True), ("team", True)])
+    def _rank_teams(self, totals: DataFrame, by: Sequence[str] = ("race_id", "category")) -> DataFrame:
+        ranked = assign_positions(totals, list(by), [("time_us", True), ("team", True)])
         return ranked.select(
-            "race_id", "category", "position", "team", "time_us",
+            *by, "position", "team", "time_us",
             duration_text("time_us").alias("time_text"), "times_counted",
         )
 
@@ -186,18 +193,26 @@ class RaceStandings:
         """Teams ranked by the sum of their n best overall net times."""
         return self._rank_teams(self.team_totals(with_laps))
 
-    def team_classification_daily(self, with_laps: bool | None = None) -> DataFrame:
-        """Teams ranked by the sum of their n best net times on every stage."""
+    def _daily_team_totals(self, by: list[str], with_laps: bool | None) -> DataFrame:
+        """The n best net times of each team on every stage, summed within the groups of `by`."""
         t = self._time_column(with_laps)
         sizes, max_n = self._team_sizes
         teams = self.current_roster.filter(F.col("team").isNotNull()).select("race_id", "bib", "team")
         rows = self.stage_net_times.join(teams, ["race_id", "bib"], "inner").join(sizes, "category", "inner")
         counted = best_n(rows, ["race_id", "category", "team", "stage"], [(t, True), ("bib", True)],
                          "n", max_n, rank_col="_rank")
-        totals = counted.groupBy("race_id", "category", "team").agg(
+        return counted.groupBy(*by).agg(
             F.sum(t).alias("time_us"), F.count(F.lit(1)).cast("int").alias("times_counted")
         )
-        return self._rank_teams(totals)
+
+    def team_classification_daily(self, with_laps: bool | None = None) -> DataFrame:
+        """Teams ranked by the sum of their n best net times on every stage."""
+        return self._rank_teams(self._daily_team_totals(["race_id", "category", "team"], with_laps))
+
+    def team_stage_positions(self, with_laps: bool | None = None) -> DataFrame:
+        """Teams ranked on every stage by the sum of their n best net times of that stage."""
+        totals = self._daily_team_totals(["race_id", "stage", "category", "team"], with_laps)
+        return self._rank_teams(totals, ["race_id", "stage", "category"])
 
     def team_classification(self, with_laps: bool | None = None) -> DataFrame:
         """Team standings by the configured team method."""

@@ -346,3 +346,53 @@ SELECT race_id, stage || '_' || category AS title, lap, prize_type, place,
 FROM prize_schedule WHERE stage IS NOT NULL AND category IS NOT NULL"""
 
 REPLACE_TABLE_SQL = "SELECT * FROM prize_schedule"
+
+STAGE_POINTS_BY_TYPE_SQL = _BASE + """
+, p AS (SELECT race_id, stage, category, prize_type, bib, any_value(first_name) AS first_name,
+               any_value(last_name) AS last_name, CAST(sum(credit) AS BIGINT) AS points
+        FROM awards GROUP BY race_id, stage, category, prize_type, bib)
+SELECT race_id, stage, category, prize_type,
+       CAST(row_number() OVER (PARTITION BY race_id, stage, category, prize_type ORDER BY points DESC, bib) AS INTEGER)
+         AS position, bib, first_name, last_name, points
+FROM p"""
+
+TEAM_STAGE_POSITIONS_SQL = _BASE + f"""
+, ranked AS (
+  SELECT n.race_id, n.stage, n.category, r.team, n.net_us, s.n,
+         row_number() OVER (PARTITION BY n.race_id, n.stage, n.category, r.team ORDER BY n.net_us, n.bib) AS rn
+  FROM stage_net n JOIN current_roster r ON n.race_id = r.race_id AND n.bib = r.bib
+  JOIN team_sizes s ON n.category = s.category WHERE r.team IS NOT NULL),
+t AS (SELECT race_id, stage, category, team, CAST(sum(net_us) AS BIGINT) AS time_us,
+             CAST(count(*) AS INTEGER) AS times_counted
+      FROM ranked WHERE rn <= n GROUP BY race_id, stage, category, team)
+SELECT race_id, stage, category,
+       CAST(row_number() OVER (PARTITION BY race_id, stage, category ORDER BY time_us, team) AS INTEGER) AS position,
+       team, time_us, {duration_text_sql('time_us')} AS time_text, times_counted
+FROM t"""
+
+UNCLAIMED_PRIZES_SQL = _BASE_BY_TYPE + """
+, offered AS (SELECT DISTINCT race_id, stage, category, prize_type, lap, place FROM prize_schedule)
+SELECT o.*, (SELECT count(*) FROM raw_placings p
+             WHERE (p.bib IS NOT NULL OR p.chip IS NOT NULL) AND p.race_id = o.race_id AND p.stage = o.stage
+               AND p.category = o.category AND p.prize_type = o.prize_type AND p.lap = o.lap AND p.place = o.place) AS entries
+FROM offered o WHERE NOT EXISTS (
+  SELECT 1 FROM awards a WHERE a.race_id = o.race_id AND a.stage = o.stage AND a.category = o.category
+    AND a.prize_type = o.prize_type AND a.lap = o.lap AND a.place = o.place)"""
+
+CORRECTION_IMPACT_SQL = f"""
+WITH late AS ({LATE_RESULT_ROWS_SQL}),
+on_time AS (SELECT * FROM stage_results WHERE result_id NOT IN (SELECT result_id FROM late)),
+a AS ({GENERAL_CLASSIFICATION_SQL.replace("FROM stage_results", "FROM on_time")}),
+b AS ({GENERAL_CLASSIFICATION_SQL})
+SELECT coalesce(a.race_id, b.race_id) AS race_id, coalesce(a.bib, b.bib) AS bib, a.category AS first_category,
+       a.position AS first_position, a.time_us AS first_time_us, b.category, b.position, b.time_us
+FROM a FULL JOIN b ON a.race_id = b.race_id AND a.bib = b.bib
+WHERE a.category IS DISTINCT FROM b.category OR a.position IS DISTINCT FROM b.position
+   OR a.time_us IS DISTINCT FROM b.time_us"""
+
+PUBLISH_POINTS_REPORTS_SQL = "WITH p AS (" + POINTS_CLASSIFICATION_SQL + """)
+SELECT race_id || '_' || category || '_' || prize_type AS title, race_id, category, prize_type, position, bib,
+       first_name, last_name, points FROM p"""
+
+PUBLISH_TEAM_REPORTS_SQL = "WITH t AS (" + TEAM_CLASSIFICATION_OVERALL_SQL + """)
+SELECT race_id || '_' || category AS title, race_id, category, position, team, time_text FROM t"""

@@ -69,13 +69,16 @@ def resolve_bibs(raw_placings: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def unknown_chip_placings(raw_placings: DataFrame, roster: DataFrame) -> DataFrame:
-    """Form rows given only by a chip that no current roster row of the race carries."""
+def with_unknown_chip(placings: DataFrame, roster: DataFrame) -> DataFrame:
+    """Placings given only by a chip that no current roster row of the race carries."""
     chips = roster.filter(F.col("chip").isNotNull()).select("race_id", "chip").distinct()
-    return (
-        raw_placings.filter(F.col("bib").isNull() & F.col("chip").isNotNull())
-        .join(chips, ["race_id", "chip"], "left_anti")
-        .select("race_id", "stage", "category", "prize_type", "lap", "place", "chip", "entered_at")
+    return placings.filter(F.col("bib").isNull() & F.col("chip").isNotNull()).join(chips, ["race_id", "chip"], "left_anti")
+
+
+def unknown_chip_placings(raw_placings: DataFrame, roster: DataFrame) -> DataFrame:
+    """Form rows given only by an unknown chip."""
+    return with_unknown_chip(raw_placings, roster).select(
+        "race_id", "stage", "category", "prize_type", "lap", "place", "chip", "entered_at"
     )
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peloton.functions.durations import is_duration
@@ -10,65 +12,65 @@ from peloton.operators import results, roster, sheets
 from peloton.sources.tables import replace_table
 from peloton.tables import RaceTables
 
-FINDING_COLUMNS = ["check", "file", "sheet", "row", "detail"]
-
-
-def _finding(df: DataFrame, check: str, detail) -> DataFrame:
-    cols = {c: (F.col(c) if c in df.columns else F.lit(None)) for c in ["file", "sheet", "row"]}
-    return df.select(
-        F.lit(check).alias("check"),
-        cols["file"].cast("string").alias("file"),
-        cols["sheet"].cast("string").alias("sheet"),
-        cols["row"].cast("int").alias("row"),
-        detail.cast("string").alias("detail"),
-    )
+def _finding(df: DataFrame, check: str, detail: Column) -> DataFrame:
+    """Findings of one check; file, sheet and row are null where the problem is not in a workbook."""
+    where = {"race_id": "bigint", "file": "string", "sheet": "string", "row": "int"}
+    place = [(F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in where.items()]
+    return df.select(place[0], F.lit(check).alias("check_name"), *place[1:], detail.cast("string").alias("detail"))
 
 
 def validate_inputs(t: RaceTables) -> DataFrame:
-    """Every input problem that makes ingest fail, as (check, file, sheet, row, detail).
+    """Every input problem that makes ingest fail, as (race_id, check_name, file, sheet, row, detail).
 
-    Result sheets without a category heading or without a 'Pos.' header,
-    prize sheets without a stage anchor, form titles that are not
-    `<stage>_<category>`, prize-form rows with an unknown chip, and result
-    times that are present but unreadable.
+    The checks: `category` and `header`, result sheets without a category
+    heading or a 'Pos.' header; `anchor`, stages that a prize sheet of their race
+    does not name; `title`, form titles that are not `<stage>_<category>`;
+    `chip`, entries and filled forms with an unknown chip; `time`, result times
+    that are present but unreadable.
     """
+    sheet = ["race_id", "file", "sheet"]
     result_book = sheets.result_workbooks(t.cells, t.stages)
-    result_sheets = result_book.select("file", "sheet").distinct()
-    markers = sheets.find_sheet_markers(result_book, t.category_aliases)
-    no_category = result_sheets.join(
-        markers.filter(F.col("marker") == "category").select("file", "sheet").distinct(), ["file", "sheet"], "left_anti"
-    )
+    result_sheets = result_book.select(*sheet).distinct()
+    markers = sheets.find_sheet_markers(result_book, t.category_aliases).filter(F.col("marker") == "category")
+    no_category = result_sheets.join(markers.select("file", "sheet"), ["file", "sheet"], "left_anti")
     header_rows = result_book.filter(
         (F.col("col") == 1) & (F.col("value") == sheets.HEADER_MARKER) & (F.col("row") <= sheets.HEADER_MAX_ROW)
-    ).select("file", "sheet").distinct()
-    no_header = result_sheets.join(header_rows, ["file", "sheet"], "left_anti")
+    )
+    no_header = result_sheets.join(header_rows.select("file", "sheet"), ["file", "sheet"], "left_anti")
 
     prize_book = sheets.prize_workbooks(t.cells, t.races)
-    anchored = sheets.stage_anchors(prize_book, t.stages).select("file", "sheet").distinct()
-    no_anchor = prize_book.select("file", "sheet").distinct().join(anchored, ["file", "sheet"], "left_anti")
+    expected = prize_book.select(*sheet).distinct().join(t.stages.select("race_id", "stage").distinct(), "race_id")
+    anchors = sheets.stage_anchors(prize_book, t.stages).select("file", "sheet", "stage")
+    no_anchor = expected.join(anchors, ["file", "sheet", "stage"], "left_anti")
 
-    titles = sheets.split_form_titles(sheets.form_workbooks(t.cells, t.races))
-    bad_titles = titles.filter(~F.col("valid"))
+    form_book = sheets.form_workbooks(t.cells, t.races)
+    titles = sheets.split_form_titles(form_book).join(form_book.select(*sheet).distinct(), ["file", "sheet"])
 
     current_roster = roster.current_roster(t.riders, t.category_aliases)
-    unknown = roster.unknown_chip_placings(t.raw_placings, current_roster)
+    entries = roster.unknown_chip_placings(t.raw_placings, current_roster)
+    forms = roster.with_unknown_chip(sheets.parse_prize_forms(t.cells, t.races), current_roster)
+    chip = F.concat_ws(" ", F.lit("chip"), F.col("chip").cast("string"))
 
-    current = results.merge_result_corrections(t.stage_results)
-    bad_export_times = results.unparseable_result_times(current)
+    export_times = results.unparseable_result_times(results.merge_result_corrections(t.stage_results))
     parsed = sheets.parse_stage_results(t.cells, t.stages, t.category_aliases)
-    bad_sheet_times = parsed.filter(F.col("time_text").isNotNull() & ~is_duration("time_text"))
-
-    return (
-        _finding(no_category, "no_category", F.lit("result sheet without a category heading"))
-        .unionByName(_finding(no_header, "no_header", F.lit("result sheet without a 'Pos.' header row")))
-        .unionByName(_finding(no_anchor, "no_anchor", F.lit("prize sheet without a stage anchor")))
-        .unionByName(_finding(bad_titles, "bad_title", F.coalesce(F.col("title"), F.lit("<no title>"))))
-        .unionByName(_finding(unknown, "unknown_chip", F.concat_ws(
-            " ", F.lit("race"), F.col("race_id").cast("string"), F.lit("chip"), F.col("chip").cast("string"))))
-        .unionByName(_finding(bad_export_times, "bad_time", F.concat_ws(
-            " ", F.lit("result"), F.col("result_id").cast("string"), F.col("time_text"))))
-        .unionByName(_finding(bad_sheet_times, "bad_time", F.col("time_text")))
-    )
+    sheet_times = parsed.filter(F.col("time_text").isNotNull() & ~is_duration("time_text"))
+
+    findings = [
+        _finding(no_category, "category", F.lit("result sheet without a category heading")),
+        _finding(no_header, "header", F.lit("result sheet without a 'Pos.' header row")),
+        _finding(no_anchor, "anchor", F.concat_ws(" ", F.lit("prize sheet without an anchor for stage"), F.col("stage"))),
+        _finding(titles.filter(~F.col("valid")), "title", F.coalesce(F.col("title"), F.lit("<no title>"))),
+        _finding(entries, "chip", chip),
+        _finding(forms, "chip", chip),
+        _finding(export_times, "time", F.concat_ws(" ", F.lit("result"), F.col("result_id").cast("string"), F.col("time_text"))),
+        _finding(sheet_times, "time", F.col("time_text")),
+    ]
+    return reduce(DataFrame.unionByName, findings)
+
+
+def input_findings_summary(t: RaceTables) -> DataFrame:
+    """Number of findings per race and check, so that single races can be held back."""
+    return validate_inputs(t).groupBy("race_id", "check_name").agg(F.count(F.lit(1)).alias("findings"))
 
 
 def ingest_race_workbooks(t: RaceTables, root: str, strict: bool = False) -> dict[str, str]:

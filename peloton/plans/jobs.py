@@ -365,6 +365,10 @@ def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.validate_inputs(RaceTables(spark, folder))
 
 
+def input_findings_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.input_findings_summary(RaceTables(spark, folder))
+
+
 def ingest_race_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all workbooks into stored tables; returns the stored stage results."""
     t = RaceTables(spark, folder)

@@ -3,21 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest rule table that is shipped to every task instead of being shuffled.
-RULE_TABLE_MAX_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = RULE_TABLE_MAX_ROWS) -> DataFrame:
-    """Mark a rule table for broadcast after checking that it is small.
-
-    The check reads at most max_rows + 1 rows. A larger table is left to the
-    planner, which shuffles it (and AQE may still broadcast it at run time
-    once its real size is known).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def aliases_of(aliases: DataFrame, kind: str) -> DataFrame:
     """One (label, category) row per label of one kind of the category alias table."""

@@ -79,14 +79,3 @@ def rider_bonuses(awards: DataFrame, time_prize_type: str = "Zeit") -> DataFrame
         .groupBy("race_id", "bib")
         .agg((F.sum("credit") * F.lit(MICROS)).alias("bonus_us"))
     )
-
-
-def prize_forms(schedule: DataFrame) -> DataFrame:
-    """Blank entry forms: schedule rows titled `<stage>_<category>`, bib and chip empty."""
-    return schedule.dropna(subset=["stage", "category"]).select(
-        "race_id",
-        F.concat(F.col("stage"), F.lit("_"), F.col("category")).alias("title"),
-        "lap", "prize_type", "place",
-        F.lit(None).cast("bigint").alias("bib"),
-        F.lit(None).cast("bigint").alias("chip"),
-    )

@@ -5,81 +5,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A group with more rows than this is ranked in several range slices, so no
-# single task has to sort it whole.
-SLICE_ROWS = 2_000_000
-# Upper bound on the number of slices of one group.
-MAX_SLICES = 1024
-
+from peloton.session import stored
 
 def _sort_keys(order: list[tuple[str, bool]]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in order]
 
 
-def _null_safe_on(left: str, right: str, cols: list[str]) -> list[Column]:
-    return [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols]
-
-
 def assign_positions(df: DataFrame, by: list[str], order: list[tuple[str, bool]],
-                     position: str = "position", slice_rows: int = SLICE_ROWS) -> DataFrame:
+                     position: str = "position") -> DataFrame:
     """Number rows 1..n per group in the given order; ties never share a number.
 
     `order` is a list of (column, ascending) pairs whose last entries break
-    ties (bib or team); the first column must be numeric.
+    ties (bib or team).
 
-    Groups of at most slice_rows rows are numbered by one window each. A
-    larger group (one race can hold a third of all rows) is cut into ranges
-    of the first order column at approximate quantiles; every range is
-    numbered by its own window task and the ranges' row counts give the
-    offsets. The list of large groups has at most total_rows / slice_rows
-    entries, which bounds what is broadcast.
+    Rows are dealt out in ranges of group and order, so a large group is
+    spread over many tasks, also where most of its rows tie. The ranges are
+    stored once. Rows are numbered within their range, and a group that
+    reaches over several ranges adds the row counts of the earlier ones.
     """
-    lead, lead_asc = order[0]
-    key = (F.col(lead) if lead_asc else -F.col(lead)).cast("double")
-    sort_keys = _sort_keys(order)
-
-    large = (
-        df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > slice_rows)
-        .withColumn("_slices", F.least(F.lit(MAX_SLICES), F.ceil(F.col("_n") / F.lit(slice_rows))).cast("int"))
-    )
-    # Anti and inner joins against the broadcast list: when no group is large,
-    # AQE sees the empty side at run time and drops the sliced branch.
-    large_b = F.broadcast(large.select(*by, "_slices")).alias("r")
-    small_groups = df.alias("l").join(large_b, _null_safe_on("l", "r", by), "left_anti")
-    plain = small_groups.withColumn(position, F.row_number().over(Window.partitionBy(*by).orderBy(*sort_keys)))
-
-    big = df.alias("l").join(large_b, _null_safe_on("l", "r", by), "inner").select(
-        "l.*", F.col("r._slices").alias("_slices")
-    )
-    fractions = [i / MAX_SLICES for i in range(1, MAX_SLICES)]
-    step = (F.lit(MAX_SLICES) / F.col("_slices")).cast("int")
-    cuts = (
-        big.groupBy(*by, "_slices")
-        .agg(F.percentile_approx(key, fractions, 10 * MAX_SLICES).alias("_q"))
-        # Keep every step-th quantile: _slices - 1 cut points per group.
-        .select(*by, F.filter("_q", lambda q, i: ((i + 1) % step) == 0).alias("_cuts"))
-    )
-    with_cuts = big.alias("l").join(
-        F.broadcast(cuts).alias("r"), _null_safe_on("l", "r", by), "inner"
-    ).select("l.*", F.col("r._cuts").alias("_cuts"))
-    sliced = with_cuts.withColumn(
-        "_slice",
-        F.when(key.isNull(), F.size("_cuts")).otherwise(F.size(F.filter("_cuts", lambda c: c <= key))),
-    ).drop("_cuts", "_slices")
-    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy(*by, "_slice").orderBy(*sort_keys)))
+    keys = _sort_keys(order)
+    ranges = stored(df.repartitionByRange(*by, *keys).withColumn("_range", F.spark_partition_id()), "ranges")
+    own = F.row_number().over(Window.partitionBy(*by, "_range").orderBy(*keys))
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        sliced.groupBy(*by, "_slice").agg(F.count(F.lit(1)).alias("_size"))
-        .withColumn("_offset", F.sum("_size").over(Window.partitionBy(*by).orderBy("_slice")) - F.col("_size"))
-        .drop("_size")
+        ranges.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_size"))
+        .withColumn("_offset", F.sum("_size").over(before))
+        .filter(F.col("_offset").isNotNull())
     )
-    numbered = local.alias("a").join(
-        F.broadcast(offsets).alias("o"), _null_safe_on("a", "o", [*by, "_slice"]), "inner"
-    ).select("a.*", F.col("o._offset").alias("_offset"))
-    split = numbered.withColumn(position, (F.col("_offset") + F.col("_local")).cast("int")).drop(
-        "_slice", "_local", "_offset"
+    same = [F.col(f"l.{c}").eqNullSafe(F.col(f"o.{c}")) for c in [*by, "_range"]]
+    numbered = ranges.withColumn("_own", own).alias("l").join(offsets.alias("o"), same, "left")
+    return numbered.select(
+        *[F.col(f"l.{c}") for c in df.columns],
+        (F.col("_own") + F.coalesce("_offset", F.lit(0))).cast("int").alias(position),
     )
-    return plain.unionByName(split)
 
 
 def assign_positions_simple(df: DataFrame, by: list[str], order: list[tuple[str, bool]],

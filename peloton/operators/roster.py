@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peloton.functions.text import normal_team_name
-from peloton.operators.joins import aliases_of, broadcast_if_small
+from peloton.operators.joins import aliases_of
 from peloton.operators.results import latest_per_key
 
 ROSTER_COLUMNS = [
@@ -26,7 +26,7 @@ def current_roster(riders: DataFrame, aliases: DataFrame) -> DataFrame:
         ["race_id", "bib"],
         [F.desc("registered_at"), F.desc("rider_id")],
     )
-    roster_map = broadcast_if_small(aliases_of(aliases, "roster")).withColumnRenamed("category", "_mapped")
+    roster_map = aliases_of(aliases, "roster").withColumnRenamed("category", "_mapped")
     return (
         latest.join(roster_map, latest["rider_class"] == roster_map["label"], "left")
         .withColumn("category", F.coalesce(F.col("_mapped"), F.col("rider_class")))
@@ -59,14 +59,11 @@ def resolve_bibs(raw_placings: DataFrame, roster: DataFrame) -> DataFrame:
     Rows with an unknown chip and no bib are dropped (they are validation
     findings); repeated rows stay repeated.
     """
-    filled = drop_unfilled_placings(raw_placings)
-    owners = chip_owners(roster).select("race_id", "chip", F.col("chosen_bib"))
-    return (
-        filled.join(owners, ["race_id", "chip"], "left")
-        .withColumn("bib", F.coalesce(F.col("bib"), F.col("chosen_bib")))
-        .filter(F.col("bib").isNotNull())
-        .select("race_id", "stage", "category", "prize_type", "lap", "place", "bib")
-    )
+    columns = ["race_id", "stage", "category", "prize_type", "lap", "place", "bib"]
+    by_chip = raw_placings.filter(F.col("bib").isNull() & F.col("chip").isNotNull()).drop("bib")
+    owners = chip_owners(roster).select("race_id", "chip", F.col("chosen_bib").alias("bib")).filter(F.col("bib").isNotNull())
+    given = raw_placings.filter(F.col("bib").isNotNull())
+    return given.select(*columns).unionByName(by_chip.join(owners, ["race_id", "chip"], "inner").select(*columns))
 
 
 def with_unknown_chip(placings: DataFrame, roster: DataFrame) -> DataFrame:

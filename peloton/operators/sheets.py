@@ -8,11 +8,11 @@ most about a million rows by the workbook format.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peloton.functions.text import digit_runs, is_digits, split_title
-from peloton.operators.joins import aliases_of, broadcast_if_small
+from peloton.operators.joins import aliases_of
 
 SHEET = ["file", "sheet"]
 
@@ -69,7 +69,7 @@ def _header_columns(names: dict[str, str]) -> list:
 def find_sheet_markers(cells: DataFrame, aliases: DataFrame) -> DataFrame:
     """Category headings and DNF/DNS markers in the first two columns of result sheets."""
     first_cols = cells.filter(F.col("col").isin(1, 2) & F.col("value").isNotNull())
-    labels = broadcast_if_small(aliases_of(aliases, "results"))
+    labels = aliases_of(aliases, "results")
     categories = first_cols.join(labels, first_cols["value"] == labels["label"], "inner").select(
         *SHEET, "row", "col", "value", F.lit("category").alias("marker"), "category"
     )
@@ -224,7 +224,7 @@ def sheet_titles(book: DataFrame) -> DataFrame:
 
 def recode_prize_sheets(book: DataFrame, aliases: DataFrame) -> DataFrame:
     """Prize sheets' A1 labels mapped to rating categories; unknown labels give null."""
-    labels = broadcast_if_small(aliases_of(aliases, "prizes"))
+    labels = aliases_of(aliases, "prizes")
     titled = sheet_titles(book).withColumnRenamed("title", "label")
     return titled.join(labels, "label", "left").select(*SHEET, "label", "category")
 
@@ -281,29 +281,38 @@ def parse_prize_forms(cells: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
-def forms_as_cells(forms: DataFrame) -> DataFrame:
-    """Lay blank entry forms out as workbook cells: A1 title, header in row 3, entries from row 4.
+def form_cells(schedule: DataFrame, by: list[str]) -> DataFrame:
+    """Blank prize forms as workbook cells: columns `by`, row, col, value, kind.
 
-    One workbook per race (`forms/<race_id>.xlsx`), one sheet per title,
-    entries ordered by lap, prize type and place.
+    Each group of `by` is one form: `<stage>_<category>` in A1, the header in
+    row 3, and from row 4 one line per offered prize, by lap, prize type and
+    place, with blanks for bib and chip. `by` may name the form's `title`.
+    Prizes without stage or category have no form.
     """
-    w = Window.partitionBy("race_id", "title").orderBy("lap", "prize_type", "place")
-    entries = forms.withColumn("row", (F.row_number().over(w) + FORM_HEADER_ROW).cast("int"))
-    file = F.concat(F.lit("forms/"), F.col("race_id").cast("string"), F.lit(".xlsx"))
-    keyed = entries.select(file.alias("file"), F.col("title").alias("sheet"), "row", "lap", "prize_type", "place", "bib", "chip")
-    fields = list(FORM_HEADER.values())
-    cells = keyed.select(
-        "file", "sheet", "row",
-        F.explode(F.array(*[
-            F.struct(F.lit(i + 1).alias("col"), F.col(f).cast("string").alias("value"))
-            for i, f in enumerate(fields)
-        ])).alias("c"),
-    ).select("file", "sheet", "row", "c.col", "c.value").filter(F.col("value").isNotNull())
-    cells = cells.withColumn("kind", F.when(F.col("col") == 2, "text").otherwise("number"))
-    sheets = keyed.select("file", "sheet").distinct()
-    title = sheets.select("file", "sheet", F.lit(1).alias("row"), F.lit(1).alias("col"),
-                          F.col("sheet").alias("value"), F.lit("text").alias("kind"))
-    header = sheets.select("file", "sheet", F.lit(FORM_HEADER_ROW).alias("row"), F.explode(F.array(*[
-        F.struct(F.lit(i + 1).alias("col"), F.lit(text).alias("value")) for i, text in enumerate(FORM_HEADER)
-    ])).alias("c")).select("file", "sheet", "row", "c.col", "c.value", F.lit("text").alias("kind"))
-    return title.unionByName(header).unionByName(cells)
+    def cell(row: Column, col: int, value: Column, kind: str) -> Column:
+        kind_ = F.when(value.isNull(), "blank").otherwise(kind)
+        return F.struct(row.cast("int").alias("row"), F.lit(col).alias("col"), value.cast("string").alias("value"), kind_.alias("kind"))
+
+    line = F.row_number().over(Window.partitionBy(*by).orderBy("lap", "prize_type", "place"))
+    lines = (
+        schedule.dropna(subset=["stage", "category"])
+        .withColumn("title", F.concat(F.col("stage"), F.lit("_"), F.col("category")))
+        .withColumn("_line", line)
+    )
+    blank = F.lit(None).cast("string")
+    fields = {"lap": (F.col("lap"), "number"), "prize_type": (F.col("prize_type"), "text"), "place": (F.col("place"), "number")}
+    head = [cell(F.lit(1), 1, F.col("title"), "text")]
+    head += [cell(F.lit(FORM_HEADER_ROW), i, F.lit(text), "text") for i, text in enumerate(FORM_HEADER, 1)]
+    entry = F.array(*(
+        cell(F.col("_line") + FORM_HEADER_ROW, i, *fields.get(field, (blank, "text"))) for i, field in enumerate(FORM_HEADER.values(), 1)
+    ))
+    cells = F.when(F.col("_line") == 1, F.concat(F.array(*head), entry)).otherwise(entry)
+    return lines.select(*by, F.explode(cells).alias("_cell")).select(*by, "_cell.*")
+
+
+def form_lines(cells: DataFrame, by: list[str]) -> DataFrame:
+    """The lines of forms given as by `form_cells`, filled or not: columns `by`, lap, prize_type, place, bib, chip."""
+    kinds = {"lap": "int", "prize_type": "string", "place": "int", "bib": "bigint", "chip": "bigint"}
+    values = [F.max(F.when(F.col("col") == i, F.col("value"))).alias(field) for i, field in enumerate(FORM_HEADER.values(), 1)]
+    lines = cells.filter(F.col("row") > FORM_HEADER_ROW).groupBy(*by, "row").agg(*values)
+    return lines.select(*by, *[F.col(field).try_cast(kind).alias(field) for field, kind in kinds.items()])

@@ -3,7 +3,7 @@
 Views are named after the race tables (cells, races, stages, category_aliases).
 """
 
-from peloton.plans.standings_sql import CURRENT_RESULTS_CTE
+from peloton.plans.standings_sql import CURRENT_RESULTS_CTE, CURRENT_ROSTER_CTE, _awards_cte, duration_text_sql, duration_us_sql
 
 _RESULT_BOOK = """
 book AS (SELECT c.*, s.race_id, s.stage FROM cells c
@@ -158,3 +158,46 @@ SELECT r.file, r.sheet, r.row, r.race_id, t.stage, t.category, r.prize_type, TRY
        TRY_CAST(r.place AS INTEGER) AS place, TRY_CAST(r.bib AS BIGINT) AS bib, TRY_CAST(r.chip AS BIGINT) AS chip
 FROM frows r JOIN split_titles t ON r.file = t.file AND r.sheet = t.sheet
 WHERE t.valid AND (TRY_CAST(r.bib AS BIGINT) IS NOT NULL OR TRY_CAST(r.chip AS BIGINT) IS NOT NULL)"""
+
+PRIZE_FORM_SHEETS_SQL = f"""
+WITH prizes AS (
+  SELECT race_id, stage, category, prize_type, lap, place FROM prize_schedule
+  UNION ALL SELECT race_id, stage, category, prize_type, lap, place FROM ({PARSE_PRIZE_SCHEDULE_SQL})),
+lines AS (
+  SELECT *, 3 + row_number() OVER (PARTITION BY race_id, stage, category
+                                   ORDER BY lap NULLS FIRST, prize_type NULLS FIRST, place NULLS FIRST) AS row
+  FROM prizes WHERE stage IS NOT NULL AND category IS NOT NULL),
+forms AS (SELECT DISTINCT race_id, stage, category FROM lines),
+header(col, value) AS (VALUES (1, 'rundenanzahl'), (2, 'wertungstyp'), (3, 'position'), (4, 'startnummer'), (5, 'transpondernummer')),
+form_cells AS (
+  SELECT *, 1 AS row, 1 AS col, stage || '_' || category AS value, 'text' AS kind FROM forms
+  UNION ALL SELECT f.*, 3, h.col, h.value, 'text' FROM forms f, header h
+  UNION ALL SELECT race_id, stage, category, row, 1, CAST(lap AS VARCHAR), 'number' FROM lines
+  UNION ALL SELECT race_id, stage, category, row, 2, prize_type, 'text' FROM lines
+  UNION ALL SELECT race_id, stage, category, row, 3, CAST(place AS VARCHAR), 'number' FROM lines
+  UNION ALL SELECT race_id, stage, category, row, h.col, NULL, 'blank' FROM lines, header h WHERE h.col > 3)
+SELECT race_id, stage, category, CAST(row AS INTEGER) AS row, CAST(col AS INTEGER) AS col, value,
+       CASE WHEN value IS NULL THEN 'blank' ELSE kind END AS kind
+FROM form_cells"""
+
+# The names of the typed tables stand for what the workbooks hold.
+WORKBOOK_STANDINGS_SQL = f"""
+WITH {CURRENT_ROSTER_CTE},
+prize_schedule AS ({PARSE_PRIZE_SCHEDULE_SQL}),
+raw_placings AS ({PARSE_PRIZE_FORMS_SQL}),
+{_awards_cte(False)},
+timed AS (
+  SELECT *, CASE WHEN time_text IS NULL THEN 32400000000 ELSE {duration_us_sql('time_text')} END AS us
+  FROM ({PARSE_STAGE_RESULTS_SQL})),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY race_id, bib ORDER BY stage, file, sheet, row) AS nth FROM timed WHERE us IS NOT NULL),
+totals AS (
+  SELECT race_id, bib, CAST(sum(us) AS BIGINT) AS us, CAST(count(*) AS INTEGER) AS stages_counted FROM placed GROUP BY race_id, bib),
+bonuses AS (SELECT race_id, bib, CAST(sum(credit) AS BIGINT) * 1000000 AS us FROM awards WHERE prize_type = 'Zeit' GROUP BY race_id, bib),
+net AS (
+  SELECT p.race_id, p.category, p.bib, p.last_name, p.first_name, t.us - coalesce(b.us, 0) AS time_us, t.stages_counted
+  FROM placed p JOIN totals t ON p.race_id = t.race_id AND p.bib = t.bib
+  LEFT JOIN bonuses b ON p.race_id = b.race_id AND p.bib = b.bib WHERE p.nth = 1)
+SELECT race_id, category, CAST(row_number() OVER (PARTITION BY race_id, category ORDER BY time_us, bib) AS INTEGER) AS position,
+       bib, last_name, first_name, time_us, {duration_text_sql('time_us')} AS time_text, stages_counted
+FROM net"""

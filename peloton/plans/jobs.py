@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from peloton.functions.durations import duration_text
 from peloton.operators import identity, prizes, results, roster, sheets
 from peloton import schemas
-from peloton.plans import ingest, publish, reports, season
+from peloton.plans import ingest, publish, reports, season, workbooks
 from peloton.plans.standings import RaceStandings
 from peloton.rules import Rules
 from peloton.session import work_path
@@ -342,6 +342,19 @@ def export_prize_forms(spark: SparkSession, folder: str) -> DataFrame:
     return publish.export_prize_forms(RaceTables(spark, folder).prize_schedule, work_path(spark, "prize-forms"))
 
 
+def prize_form_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the blank forms of all offered prizes, one per race, stage and category, and return their cells."""
+    t = RaceTables(spark, folder)
+    columns = ["race_id", "stage", "category", "prize_type", "lap", "place"]
+    parsed = sheets.parse_prize_schedule(t.cells, t.races, t.stages, t.category_aliases)
+    schedule = t.prize_schedule.select(*columns).unionByName(parsed.select(*columns))
+    return publish.write_prize_forms(schedule, work_path(spark, "form-sheets"), ["race_id", "stage", "category"])
+
+
+def workbook_standings(spark: SparkSession, folder: str) -> DataFrame:
+    return workbooks.workbook_standings(RaceTables(spark, folder))
+
+
 def publish_standings_reports(spark: SparkSession, folder: str) -> DataFrame:
     return publish.publish_standings_reports(_standings(spark, folder), work_path(spark, "standings-reports"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peloton.operators import prizes
+from peloton.operators import sheets
 from peloton.plans.standings import RaceStandings
 from peloton.sources.reports import read_reports, titled, write_reports
 from peloton.sources.tables import replace_table
@@ -46,13 +46,16 @@ def publish_team_reports(s: RaceStandings, path: str) -> DataFrame:
     return _publish_groups(s.team_classification(), path, ["race_id", "category"], columns)
 
 
+def write_prize_forms(schedule: DataFrame, path: str, by: list[str]) -> DataFrame:
+    """Write one blank form per group of `by`, in the layout that officials fill in; returns the written cells."""
+    cells = sheets.form_cells(schedule, by)
+    write_reports(cells.withColumn("form", F.to_json(F.struct(*by))), path, ["form"], ["row", "col"])
+    return read_reports(schedule.sparkSession, path).select(*cells.columns)
+
+
 def export_prize_forms(schedule: DataFrame, path: str) -> DataFrame:
-    """Write blank entry forms, one per race and title, ordered by lap, prize type and place."""
-    forms = prizes.prize_forms(schedule)
-    write_reports(forms, path, ["race_id", "title"], ["lap", "prize_type", "place"])
-    return read_reports(schedule.sparkSession, path).select(
-        F.col("race_id").cast("bigint"), "title", "lap", "prize_type", "place", "bib", "chip"
-    )
+    """Write blank entry forms, one per race and title; returns their lines as read back."""
+    return sheets.form_lines(write_prize_forms(schedule, path, ["race_id", "title"]), ["race_id", "title"])
 
 
 def build_race_standings(s: RaceStandings, root: str) -> dict[str, str]:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from peloton.functions.durations import duration_text
 from peloton.operators import prizes, results, roster
-from peloton.operators.joins import broadcast_if_small
 from peloton.operators.ranking import assign_positions, best_n
 from peloton.rules import Rules
 from peloton.tables import RaceTables
@@ -162,7 +161,7 @@ class RaceStandings:
 
     @cached_property
     def _team_sizes(self) -> tuple[DataFrame, int]:
-        sizes = broadcast_if_small(self.t.team_sizes.select("category", "n"))
+        sizes = self.t.team_sizes.select("category", "n")
         max_n = self.t.team_sizes.agg(F.max("n")).first()[0] or 0
         return sizes, int(max_n)
 
@@ -230,8 +229,7 @@ class RaceStandings:
         rows = self.stage_net_times.join(stages, ["race_id", "stage"], "inner").select(
             "race_id", "bib", "category", F.col("stage_no").alias("_row_stage"), "net_us"
         )
-        # One row per race and stage: small next to the results, and checked before broadcast.
-        upto = broadcast_if_small(stages.select("race_id", "stage_no"), 5_000_000)
+        upto = stages.select("race_id", "stage_no")
         expanded = rows.join(upto, "race_id").filter(F.col("_row_stage") <= F.col("stage_no"))
         totals = expanded.groupBy("race_id", "stage_no", "bib").agg(
             F.sum("net_us").alias("time_us"),

@@ -1,6 +1,8 @@
 import random
 
+from peloton.operators import ranking
 from peloton.operators.ranking import assign_positions, assign_positions_simple, best_n
+from peloton.session import stored
 
 
 def _rows(n=400, seed=7):
@@ -19,20 +21,20 @@ def _key(rows):
     return sorted((tuple((v is None, v) for v in r) for r in rows))
 
 
-def test_sliced_positions_equal_single_window(spark):
+def test_positions_equal_single_window(spark):
     df = spark.createDataFrame(_rows(), "race_id long, category string, t long, bib long")
     order = [("t", True), ("bib", True)]
     by = ["race_id", "category"]
-    sliced = assign_positions(df, by, order, slice_rows=20)
+    ranked = assign_positions(df, by, order)
     plain = assign_positions_simple(df, by, order)
-    assert _key(sliced.collect()) == _key(plain.collect())
-    desc = assign_positions(df, by, [("t", False), ("bib", True)], slice_rows=20)
+    assert _key(ranked.collect()) == _key(plain.collect())
+    desc = assign_positions(df, by, [("t", False), ("bib", True)])
     assert _key(desc.collect()) == _key(assign_positions_simple(df, by, [("t", False), ("bib", True)]).collect())
 
 
 def test_positions_are_one_to_n(spark):
     df = spark.createDataFrame(_rows(), "race_id long, category string, t long, bib long")
-    ranked = assign_positions(df, ["race_id", "category"], [("t", True), ("bib", True)], slice_rows=30)
+    ranked = assign_positions(df, ["race_id", "category"], [("t", True), ("bib", True)])
     groups = {}
     for r in ranked.collect():
         groups.setdefault((r.race_id, r.category), []).append(r.position)
@@ -40,6 +42,20 @@ def test_positions_are_one_to_n(spark):
         assert sorted(positions) == list(range(1, len(positions) + 1))
 
 
+def test_a_fully_tied_group_is_spread_over_tasks(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(ranking, "stored", lambda df, name: kept.append(stored(df, name)) or kept[-1])
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the rows are few
+    try:
+        df = spark.range(5000).selectExpr("1L AS race_id", "'c' AS category", "7L AS t", "id AS bib")
+        ranked = assign_positions(df, ["race_id", "category"], [("t", True), ("bib", True)]).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert all(r.position == r.bib + 1 for r in ranked) and len(ranked) == 5000
+    assert kept[0].select("_range").distinct().count() > 1
+
+
 def test_best_n_keeps_smallest(spark):
     rows = [(1, "c", "T", t, b, 2) for b, t in enumerate([5, 3, 3, 9])] + [(1, "c", "U", 1, 10, 2)]
     df = spark.createDataFrame(rows, "race_id long, category string, team string, t long, bib long, n int")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from peloton.functions.durations import is_duration
 from peloton.operators import results, roster, sheets
-from peloton.sources.tables import replace_table
+from peloton.sources.tables import replace_tables
 from peloton.tables import RaceTables
 
 def _finding(df: DataFrame, check: str, detail: Column) -> DataFrame:
@@ -75,7 +75,8 @@ def input_findings_summary(t: RaceTables) -> DataFrame:
 
 def ingest_race_workbooks(t: RaceTables, root: str, strict: bool = False) -> dict[str, str]:
     """Read result sheets, prize matrices and filled forms of all races, resolve bibs,
-    validate, then replace the stored stage results, prize schedule and prize placings.
+    validate, then replace the stored stage results, prize schedule and prize
+    placings together, once all are written.
 
     With strict, any validation finding stops the ingest before anything is
     written. Otherwise the findings are stored next to the tables and rows
@@ -88,9 +89,5 @@ def ingest_race_workbooks(t: RaceTables, root: str, strict: bool = False) -> dic
     schedule = sheets.parse_prize_schedule(t.cells, t.races, t.stages, t.category_aliases)
     forms = sheets.parse_prize_forms(t.cells, t.races).drop("file", "sheet", "row")
     placings = roster.resolve_bibs(forms, roster.current_roster(t.riders, t.category_aliases))
-    return {
-        "input_findings": replace_table(findings, "input_findings", root),
-        "stage_results": replace_table(parsed_results, "stage_results", root, ["race_id"]),
-        "prize_schedule": replace_table(schedule, "prize_schedule", root, ["race_id"]),
-        "prize_placings": replace_table(placings, "prize_placings", root, ["race_id"]),
-    }
+    tables = {"input_findings": findings, "stage_results": parsed_results, "prize_schedule": schedule, "prize_placings": placings}
+    return replace_tables(tables, root, ["race_id"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from peloton.operators import sheets
 from peloton.plans.standings import RaceStandings
 from peloton.sources.reports import read_reports, titled, write_reports
-from peloton.sources.tables import replace_table
+from peloton.sources.tables import replace_tables
 
 REPORT_COLUMNS = ["title", "race_id", "category", "position", "bib", "last_name", "first_name", "time_text"]
 
@@ -60,7 +60,8 @@ def export_prize_forms(schedule: DataFrame, path: str) -> DataFrame:
 
 def build_race_standings(s: RaceStandings, root: str) -> dict[str, str]:
     """Store individual, points and team standings (team method from the rules) as tables."""
-    return {name: replace_table(df, f"{name}_standings", root, ["race_id"]) for name, df in s.standings().items()}
+    stored = replace_tables({f"{name}_standings": df for name, df in s.standings().items()}, root, ["race_id"])
+    return {name.removesuffix("_standings"): folder for name, folder in stored.items()}
 
 
 VIEW_NAMES = [

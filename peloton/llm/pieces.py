@@ -34,7 +34,8 @@ class PieceTransducer:
         self.ids = {text: i for i, (text, _, kind) in enumerate(pieces) if kind == "normal"}
         self.scores = {text: score for text, score, kind in pieces if kind == "normal"}
         self.bytes = {int(text[1:-1], 16): i for i, (text, _, kind) in enumerate(pieces) if kind == "byte"}
-        self.output = [
+        self.output = np.empty(len(pieces), object)
+        self.output[:] = [
             bytes([int(text[1:-1], 16)]) if kind == "byte" else text.replace(MARK, " ").encode() if kind == "normal" else b""
             for text, _, kind in pieces
         ]
@@ -75,25 +76,39 @@ class PieceTransducer:
             self.allowed[pair] = self.merged(before + piece) == ([before, piece] if before else [piece])
         return self.allowed[pair]
 
+    def _ends(self, text: str, start: int) -> list[int]:
+        """Where pieces from `start` can end, the longest last; any single character counts as one."""
+        ends, end, beginnings, ids = [start + 1], start + 2, self.beginnings, self.ids
+        while end <= len(text) and (piece := text[start:end]) in beginnings:
+            if piece in ids:
+                ends.append(end)
+            end += 1
+        return ends
+
     def shortest_path(self, text: str) -> list[str]:
-        """The pieces (or single characters without one) along the path of finite weight."""
-        last: list[str | None] = [None] * (len(text) + 1)
-        last[0] = ""
-        for start in range(len(text)):
-            before = last[start]
-            if before is None:
+        """The pieces (or single characters without one) along the path of finite weight.
+
+        Longer pieces are tried first. Each place is reached by one path of
+        finite weight only, so a place that led nowhere is not entered again.
+        """
+        path, places, seen, allowed = [""], [0], set(), self.allowed
+        open_ends = [self._ends(text, 0)]
+        while places[-1] < len(text):
+            if not open_ends[-1]:
+                for stack in (path, places, open_ends):
+                    stack.pop()
+                continue
+            end = open_ends[-1].pop()
+            if end in seen:
                 continue
-            for end in range(start + 1, len(text) + 1):
-                piece = text[start:end]
-                if end > start + 1 and piece not in self.beginnings:
-                    break
-                if last[end] is None and (piece in self.ids or end == start + 1) and self._may_follow(before, piece):
-                    last[end] = piece
-        out, at = [], len(text)
-        while at:
-            out.append(last[at])
-            at -= len(last[at])
-        return out[::-1]
+            piece = text[places[-1] : end]
+            follows = allowed.get((path[-1], piece))
+            if follows or (follows is None and self._may_follow(path[-1], piece)):
+                seen.add(end)
+                path.append(piece)
+                places.append(end)
+                open_ends.append(self._ends(text, end) if end < len(text) else [])
+        return path[1:]
 
     def _encode_unit(self, unit: str) -> bytes:
         out, start = [], 0
@@ -130,10 +145,9 @@ class PieceTransducer:
         known = self.known.get
         return b"".join([known(c) or self._encode_chunk(c) for c in chunks])
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: np.ndarray | list[int]) -> str:
         """The text of piece ids, without the space that stands for the leading mark."""
-        output = self.output
-        return b"".join([output[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
+        return b"".join(self.output[np.asarray(ids, np.int32)].tolist()).decode("utf-8", "replace").removeprefix(" ")
 
 
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
@@ -157,7 +171,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
                 found = [np.frombuffer(transducer.encode(t), "<i4") for t in texts]
                 offsets = np.cumsum([0] + [len(f) for f in found]).astype("i4")
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
-                restored = pa.array([transducer.decode(f.tolist()) == t for f, t in zip(found, texts, strict=True)])
+                restored = pa.array([transducer.decode(f) == t for f, t in zip(found, texts, strict=True)])
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(np.diff(offsets).astype("i8")), lists, restored], ["doc_id", "n_pieces", "ids", "restored"]
                 )

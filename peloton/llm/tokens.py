@@ -49,6 +49,9 @@ class _Chunks(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.cut, self.merge = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
         self.letters = _Letters(self.cut)
         self.words: dict[str, bytes] = {}
@@ -75,6 +78,10 @@ class _Chunks(dict):
     def encode(self, text: str) -> bytes:
         return b"".join([self.word(word) for word, _ in self.cut(text)])
 
+    def encode_with_added(self, text: str) -> bytes:
+        """Only the tokenizer itself finds its added tokens in a text."""
+        return b"".join([i.to_bytes(4, "little") for i in self.tokenizer.encode(text, add_special_tokens=False).ids])
+
 
 class ByteLevelEncoder:
     """Encodes texts with a byte-level BPE tokenizer file into little-endian unsigned 32-bit ids.
@@ -82,8 +89,9 @@ class ByteLevelEncoder:
     Byte-level tokenizers cut a text before every space that stands between
     two other characters, so the chunks between such spaces can be encoded
     on their own, and each distinct chunk only once. Texts with other runs
-    of white space are encoded whole. Special tokens are never added, and
-    their names in a text are ordinary text.
+    of white space are encoded whole. An added token of the tokenizer, such as
+    <|endoftext|>, keeps its own id where a text contains it; none is put
+    around a text.
     """
 
     def __init__(self, path: str):
@@ -101,6 +109,9 @@ class ByteLevelEncoder:
                 memory.clear()
         known, out = chunks.__getitem__, []
         for text in texts:
+            if any(token in text for token in chunks.added):
+                out.append(chunks.encode_with_added(text))
+                continue
             head, *rest = text.split(" ")
             try:
                 if head[-1:].isspace():

@@ -45,6 +45,7 @@ def rows():
     edited[40] = "different"
     texts = [None, "", " ", "one", "a  b \n c", base, base, base, " ".join(edited), base.upper(), "x" * 30_000, "road " * 3000]
     texts += [f"{prose(rng, 40)} {passage} {prose(rng, 30)}" for _ in range(6)] + [prose(rng, 60) for _ in range(6)]
+    texts += ["road <|endoftext|> climb", "gear<|endoftext|><|endoftext|>\n pace  <|endoftext|>"]  # made up, with an added token
     return [(i * 3, t, "h", 1, 2) for i, t in enumerate(texts)]
 
 

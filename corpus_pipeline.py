@@ -36,8 +36,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise the documents and place their pieces in sequences of 2048 tokens."""
-    return packing.pack(docs, tokenizer_file(), size=2048)
+    """Tokenise the documents and place their pieces, with their ids, in sequences of 2048 tokens.
+
+    `packing.sequences` joins the pieces to whole sequences.
+    """
+    return packing.pack(docs, tokenizer_file(), size=2048, with_ids=True)
 
 
 STAGES = [

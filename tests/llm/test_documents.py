@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from peloton.llm import exact_dedup, near_dedup, neighbours, packing, personal_data, pieces, quality, repeats, suffixes, token_files, toxicity
 from peloton.llm.tokens import tokenizer_file
 
@@ -160,6 +161,12 @@ def test_packing_fills_sequences_without_gaps(docs, rows):
     assert sum(r.n_tokens for r in packing.sequences(packed).collect()) == sum(map(len, ids.values()))
 
 
+def test_pipeline_gives_the_ids_of_whole_sequences(spark, docs, rows):
+    sequences = packing.sequences(corpus_pipeline.pack_sequences(spark, docs, "")).collect()
+    packed = Counter(t for r in sequences for t in np.frombuffer(r.ids, "<u4").tolist())
+    assert packed == Counter(t for ids in token_ids(rows).values() for t in ids)
+
+
 def test_pieces_equal_the_library(docs, rows):
     from sentencepiece import SentencePieceProcessor
 

@@ -35,6 +35,15 @@ def identical_texts(docs: DataFrame, content_hash: Callable[[Column], Column] =
 
 
 def drop_identical_texts(docs: DataFrame) -> DataFrame:
-    """The documents that `identical_texts` keeps, with all their columns."""
-    dropped = identical_texts(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped_id"], "left_anti")
+    """One row of each group of identical texts, with all its columns: the one with the largest doc_id.
+
+    Rows count one by one, so copies go also where doc_id is null or repeated,
+    and different texts under one doc_id stay. A row without a doc_id stays
+    only if no copy has one. A null text equals empty texts.
+    """
+    text = F.coalesce("text", F.lit(""))
+    others = F.struct(F.col("text").isNull().alias("_no_text"), *(F.col(c) for c in docs.columns if c != "text"))
+    # The order is a struct because rows whose order is null would be passed over.
+    groups = docs.groupBy(F.md5(text).alias("_hash"), text.alias("_text")).agg(F.max_by(others, F.struct("doc_id")).alias("_row"))
+    own_text = F.when(~F.col("_row._no_text"), F.col("_text")).alias("text")
+    return groups.select(*(own_text if c == "text" else F.col(f"_row.{c}") for c in docs.columns))

@@ -72,6 +72,12 @@ def test_identical_texts_even_when_all_hashes_collide(docs, rows):
     assert exact_dedup.drop_identical_texts(docs).columns == docs.columns
 
 
+def test_one_row_of_identical_texts_stays_whatever_its_id(spark):
+    rows = [(None, "a"), (None, "a"), (1, "b"), (1, "b"), (None, "b"), (2, "c"), (2, "d"), (3, "c"), (None, None), (4, ""), (None, "e")]
+    kept = exact_dedup.drop_identical_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, "a"), (1, "b"), (2, "d"), (3, "c"), (4, ""), (None, "e")], key=str)
+
+
 def test_near_duplicates_match_all_pairs(docs, rows):
     def shingles(text):
         words = (text or "").encode().lower().split()

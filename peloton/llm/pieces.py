@@ -1,7 +1,7 @@
 """SentencePiece BPE models as a weighted transducer: encoding is a shortest path, decoding joins pieces.
 
-The transducer composes three parts. The normaliser puts a mark before the text
-and in place of each space. The pieces form a trie, with byte pieces for
+The transducer composes three parts. The normaliser applies the model's
+replacements, and puts a mark before the text and in place of each space. The pieces form a trie, with byte pieces for
 characters that no piece has. The third part allows a piece after another one,
 at weight 0, only if merging their joint text by the model's scores gives back
 just these two; all other steps have infinite weight. Merging is local in that
@@ -27,10 +27,55 @@ REMEMBERED = 900_000
 LONGEST_REMEMBERED = 14
 
 
+def replacements(table: bytes) -> dict[str, str]:
+    """The rules of a model's compiled table: the size of a double-array trie, the trie, and the new texts, each ended by a zero."""
+    if not table:
+        return {}
+    size = int.from_bytes(table[:4], "little")
+    units, texts = np.frombuffer(table, "<u4", size // 4, 4).astype(np.int64), table[4 + size :]
+    rules, todo, labels = {}, [(0, b"")], np.arange(1, 256)
+    while todo:
+        at, key = todo.pop()
+        unit = int(units[at])
+        first = at ^ ((unit >> 10) << ((unit & 512) >> 6))
+        if unit & 256:  # a rule ends here
+            start = int(units[first]) & 0x7FFFFFFF
+            rules[key.decode()] = texts[start : texts.index(b"\0", start)].decode()
+        todo += [(first ^ c, key + bytes([c])) for c in labels[(units[first ^ labels] & 0x800000FF) == labels].tolist()]
+    return rules
+
+
+class Normaliser:
+    """Replaces the longest match at each place, then removes extra spaces and sets marks as the model says."""
+
+    def __init__(self, rules: dict[str, str], leading_mark: bool = True, trim: bool = False):
+        self.rules, self.leading_mark, self.trim = rules, leading_mark, trim
+        self.plain = not rules and leading_mark and not trim
+        self.longest: dict[str, int] = {}
+        for key in rules:
+            self.longest[key[0]] = max(len(key), self.longest.get(key[0], 0))
+
+    def __call__(self, text: str) -> str:
+        out, at = [], 0
+        while self.rules and at < len(text):
+            ends = range(min(len(text), at + self.longest.get(text[at], 0)), at, -1)
+            end = next((e for e in ends if text[at:e] in self.rules), at + 1)
+            out.append(self.rules.get(text[at:end], text[at:end]))
+            at = end
+        text = "".join(out) if self.rules else text
+        if self.trim:
+            text = re.sub(" +", " ", text).lstrip(" ")
+        if not text:
+            return ""
+        text = MARK * self.leading_mark + text.replace(" ", MARK)
+        return text.rstrip(MARK) if self.trim else text
+
+
 class PieceTransducer:
     """A compiled model. `pieces` holds (text, score, kind) by id, with kind one of normal, byte, other."""
 
-    def __init__(self, pieces: list[tuple[str, float, str]]):
+    def __init__(self, pieces: list[tuple[str, float, str]], normaliser: Normaliser | None = None):
+        self.normaliser = normaliser or Normaliser({})
         self.ids = {text: i for i, (text, _, kind) in enumerate(pieces) if kind == "normal"}
         self.scores = {text: score for text, score, kind in pieces if kind == "normal"}
         self.bytes = {int(text[1:-1], 16): i for i, (text, _, kind) in enumerate(pieces) if kind == "byte"}
@@ -52,11 +97,16 @@ class PieceTransducer:
         """Compile a model file, once per Python worker."""
         memory = worker_memory(path)
         if "transducer" not in memory:
-            from sentencepiece import SentencePieceProcessor
+            from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
             model = SentencePieceProcessor(model_file=path)
             kinds = ("byte" if model.is_byte(i) else "other" if model.is_control(i) or model.is_unknown(i) else "normal" for i in range(len(model)))
-            memory["transducer"] = cls([(model.id_to_piece(i), model.get_score(i), kind) for i, kind in enumerate(kinds)])
+            spec = sentencepiece_model_pb2.ModelProto.FromString(model.serialized_model_proto())
+            rules = spec.normalizer_spec
+            if spec.trainer_spec.treat_whitespace_as_suffix or not rules.escape_whitespaces:
+                raise ValueError(f"{path}: models with marks after words, or without marks, are not supported")
+            normaliser = Normaliser(replacements(rules.precompiled_charsmap), rules.add_dummy_prefix, rules.remove_extra_whitespaces)
+            memory["transducer"] = cls([(model.id_to_piece(i), model.get_score(i), kind) for i, kind in enumerate(kinds)], normaliser)
         return memory["transducer"]
 
     def merged(self, text: str) -> list[str]:
@@ -139,6 +189,8 @@ class PieceTransducer:
         for memory in (self.known, self.words, self.allowed):
             if len(memory) > REMEMBERED:
                 memory.clear()
+        if not self.normaliser.plain:
+            return self._encode_unit(self.normaliser(text))
         chunks = text.split(" ")
         if MARK in text or "" in chunks:  # several marks in a row can form one piece
             return b"".join(self._encode_unit(u) for u in UNIT.findall(MARK + text.replace(" ", MARK)) if u)
@@ -147,7 +199,8 @@ class PieceTransducer:
 
     def decode(self, ids: np.ndarray | list[int]) -> str:
         """The text of piece ids, without the space that stands for the leading mark."""
-        return b"".join(self.output[np.asarray(ids, np.int32)].tolist()).decode("utf-8", "replace").removeprefix(" ")
+        text = b"".join(self.output[np.asarray(ids, np.int32)].tolist()).decode("utf-8", "replace")
+        return text.removeprefix(" ") if self.normaliser.leading_mark or self.normaliser.trim else text
 
 
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:

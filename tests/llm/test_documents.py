@@ -184,6 +184,22 @@ def test_pieces_equal_the_library(docs, rows):
     assert {r.doc_id: r.text for r in back.collect()} == {i: t or "" for i, t, *_ in rows}
 
 
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nmt_nfkc_cf", "identity"])
+@pytest.mark.parametrize("mark", [True, False])
+def test_pieces_follow_the_normaliser_of_the_model(tmp_path, rows, rules, mark):
+    from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
+
+    texts = [t for _, t, *_ in rows if t and len(t) < 10_000]
+    texts += ["  Ｒｏａｄ\u3000ﬁnish \t 1½ ", "E\u0301tape ㌔ ①  ", " ▁ ", "\u200b", "road ▁", "¨ \u00a0x\u0308"]  # made-up odd characters
+    options = {"normalization_rule_name": rules, "add_dummy_prefix": mark, "model_type": "bpe", "byte_fallback": True, "minloglevel": 2}
+    SentencePieceTrainer.train(sentence_iterator=iter(texts), model_prefix=f"{tmp_path}/m", vocab_size=400, hard_vocab_limit=False, **options)
+    model, own = SentencePieceProcessor(model_file=f"{tmp_path}/m.model"), pieces.PieceTransducer.load(f"{tmp_path}/m.model")
+    for text in texts:
+        ids = np.frombuffer(own.encode(text), "<i4").tolist()
+        assert ids == model.encode(text), text
+        assert own.decode(ids) == model.decode(ids)
+
+
 def test_nearest_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = [(i, v) for i, v in enumerate(rng.normal(size=(300, 8)).round(1).tolist())] + [(400 + i, [0.5] * 8) for i in range(60)]

@@ -1,13 +1,16 @@
 """Workbook cells to typed tables: result lists, prize matrices and prize forms.
 
 Input is the cells table, one row per stored cell (file, sheet, row, col,
-value, kind). Sheet layouts are read with joins, group-bys and windows over
-(file, sheet); a window never spans more than one sheet, and a sheet holds at
-most about a million rows by the workbook format.
+value, kind). Each parser reads it once and shuffles it once, by sheet: titles,
+headers, sections and stage blocks are windows over the cells of one sheet, and
+rows are put together where they lie. A sheet holds at most about a million
+rows by the workbook format.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,253 +35,238 @@ ANCHOR_MAX_ROW = 5
 
 # Workbook selection ----------------------------------------------------------
 
+def _result_files(stages: DataFrame) -> DataFrame:
+    return stages.select(F.col("results_file").alias("file"), F.lit("results").alias("layout"), "race_id", "stage").dropDuplicates(["file"])
+
+
+def _race_files(races: DataFrame, column: str, layout: str) -> DataFrame:
+    return races.select(F.col(column).alias("file"), F.lit(layout).alias("layout"), "race_id").dropDuplicates(["file"])
+
+
+def _prize_files(races: DataFrame, stages: DataFrame) -> DataFrame:
+    names = stages.groupBy("race_id").agg(F.collect_set("stage").alias("stages"))
+    return _race_files(races, "prize_file", "prizes").join(names, "race_id", "left")
+
+
 def result_workbooks(cells: DataFrame, stages: DataFrame) -> DataFrame:
     """Cells of result workbooks, with the race and stage their file belongs to."""
-    files = stages.select(F.col("results_file").alias("file"), "race_id", "stage").dropDuplicates(["file"])
-    return cells.join(files, "file", "inner")
+    return cells.join(_result_files(stages), "file")
 
 
-def prize_workbooks(cells: DataFrame, races: DataFrame) -> DataFrame:
-    """Cells of prize-matrix workbooks, with their race."""
-    files = races.select(F.col("prize_file").alias("file"), "race_id").dropDuplicates(["file"])
-    return cells.join(files, "file", "inner")
+def prize_workbooks(cells: DataFrame, races: DataFrame, stages: DataFrame) -> DataFrame:
+    """Cells of prize-matrix workbooks, with their race and the names of its stages."""
+    return cells.join(_prize_files(races, stages), "file")
 
 
 def form_workbooks(cells: DataFrame, races: DataFrame) -> DataFrame:
     """Cells of prize-form workbooks, with their race."""
-    files = races.select(F.col("form_file").alias("file"), "race_id").dropDuplicates(["file"])
-    return cells.join(files, "file", "inner")
+    return cells.join(_race_files(races, "form_file", "forms"), "file")
 
 
-def _whole_number(c: str):
+def race_workbooks(cells: DataFrame, races: DataFrame, stages: DataFrame) -> DataFrame:
+    """Cells of all workbooks of the races; `layout` says which kind each file is."""
+    files = [_result_files(stages).drop("stage"), _prize_files(races, stages), _race_files(races, "form_file", "forms")]
+    return cells.join(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), files), "file")
+
+
+# Rows of sheets ------------------------------------------------------------------
+
+def _whole_number(c: str) -> Column:
     """The field as an int when it is only digits, else null."""
     return F.when(is_digits(c), F.col(c).try_cast("int"))
 
 
-def _pivot_fields(columns: dict[str, str]) -> list:
-    """Aggregates picking, per group, the value in each named column index."""
-    return [F.max(F.when(F.col("col") == F.col(f"_c_{f}"), F.col("value"))).alias(f) for f in columns.values()]
+def sheet_title() -> Column:
+    """The text of cell A1 of a cell's sheet; null when there is no such cell."""
+    return F.max(F.when((F.col("row") == 1) & (F.col("col") == 1), F.col("value"))).over(Window.partitionBy(*SHEET))
 
 
-def _header_columns(names: dict[str, str]) -> list:
-    return [F.min(F.when(F.col("value") == text, F.col("col"))).alias(f"_c_{f}") for text, f in names.items()]
+def _marked(book: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Cells with `marker` ('category' or 'status', null for all others) and the category that a heading names."""
+    labels = aliases_of(aliases, "results").withColumnRenamed("label", "_label")
+    heading = F.col("col").isin(1, 2) & (F.col("value") == F.col("_label"))
+    status = F.col("col").isin(1, 2) & F.col("value").isin(*STATUS_MARKERS)
+    marker = F.when(F.col("_label").isNotNull(), "category").when(status, "status")
+    return book.join(labels, heading, "left").withColumn("marker", marker).drop("_label")
 
 
-# Result lists ------------------------------------------------------------------
-
-def find_sheet_markers(cells: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Category headings and DNF/DNS markers in the first two columns of result sheets."""
-    first_cols = cells.filter(F.col("col").isin(1, 2) & F.col("value").isNotNull())
-    labels = aliases_of(aliases, "results")
-    categories = first_cols.join(labels, first_cols["value"] == labels["label"], "inner").select(
-        *SHEET, "row", "col", "value", F.lit("category").alias("marker"), "category"
-    )
-    statuses = first_cols.filter(F.col("value").isin(*STATUS_MARKERS)).select(
-        *SHEET, "row", "col", "value", F.lit("status").alias("marker"), F.lit(None).cast("string").alias("category")
-    )
-    return categories.unionByName(statuses)
+def sheet_records(book: DataFrame, aliases: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One record per stored row of result sheets and prize forms, headers and titles included.
 
+    Columns: file, sheet, row, race_id, those of `keep`; `title` (cell A1) and
+    `header_row` of the sheet; the fields named in the headers, each the value
+    below its header text; and, given the aliases that name categories, the
+    `category` and `status` in force at the row.
 
-def promote_header(cells: DataFrame) -> DataFrame:
-    """One record per row below each sheet's first 'Pos.' header row, fields by header name."""
-    header_row = (
-        cells.filter((F.col("col") == 1) & (F.col("value") == HEADER_MARKER) & (F.col("row") <= HEADER_MAX_ROW))
-        .groupBy(*SHEET).agg(F.min("row").alias("_hrow"))
-    )
-    header = (
-        cells.join(header_row, SHEET, "inner").filter(F.col("row") == F.col("_hrow"))
-        .groupBy(*SHEET, "_hrow").agg(*_header_columns(RESULT_HEADER))
+    A category runs to the next category and resets the status; a status runs to
+    the next marker of either kind; a marker row belongs to its own section; a
+    status on a category's own row has no effect.
+    """
+    sheet = Window.partitionBy(*SHEET)
+    row, col, value = F.col("row"), F.col("col"), F.col("value")
+    first_marker = F.min(F.when((col == 1) & (value == HEADER_MARKER) & (row <= HEADER_MAX_ROW), row)).over(sheet)
+    header_row = F.when(F.col("layout") == "forms", FORM_HEADER_ROW).otherwise(first_marker)
+    fields = RESULT_HEADER | FORM_HEADER
+    places = {f"_{f}": F.min(F.when((row == F.col("header_row")) & (value == text), col)).over(sheet) for text, f in fields.items()}
+    values = [F.max(F.when(col == F.col(f"_{f}"), value)).alias(f) for f in fields.values()]
+    cells = book if aliases is None else _marked(book, aliases)
+    rows = cells.withColumns({"title": sheet_title(), "header_row": header_row}).withColumns(places).groupBy(
+        *SHEET, "race_id", *keep, "title", "header_row", "row"
     )
-    body = cells.join(header, SHEET, "inner").filter(F.col("row") > F.col("_hrow"))
-    return body.groupBy(*SHEET, "row").agg(*_pivot_fields(RESULT_HEADER))
+    if aliases is None:
+        return rows.agg(*values)
 
+    def last_of(marker: str, column: str) -> Column:
+        return F.max(F.when(F.col("marker") == marker, F.struct("col", column)))[column]
 
-def label_sections(rows: DataFrame, markers: DataFrame) -> DataFrame:
-    """Label each record with its category section and DNF/DNS section.
+    records = rows.agg(*values, last_of("category", "category").alias("_heading"), last_of("status", "value").alias("_status"))
+    so_far = sheet.orderBy("row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    section = F.last(F.when(F.col("_heading").isNotNull(), F.struct("row", "_heading")), ignorenulls=True).over(so_far)
+    status = F.last(F.when(F.col("_status").isNotNull(), F.struct("row", "_status")), ignorenulls=True).over(so_far)
+    records = records.withColumns({"_section": section, "_in": status})
+    return records.withColumns({
+        "category": F.col("_section._heading"),
+        "status": F.when(F.col("_in.row") > F.col("_section.row"), F.col("_in._status")),
+    }).drop("_heading", "_status", "_section", "_in")
 
-    A category runs to the next category and resets the status; a status runs
-    to the next marker of either kind; a marker row belongs to its own
-    section; a status on a category's own row has no effect.
-    """
-    by_row = markers.groupBy(*SHEET, "row").agg(
-        F.max(F.when(F.col("marker") == "category", F.struct("col", "category"))).getField("category").alias("_cat"),
-        F.max(F.when(F.col("marker") == "status", F.struct("col", "value"))).getField("value").alias("_status"),
-    )
-    data = rows.select(*SHEET, "row").withColumn("_data", F.lit(True))
-    events = data.join(by_row, [*SHEET, "row"], "full_outer")
-    w = Window.partitionBy(*SHEET).orderBy("row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_cat_row = F.last(F.when(F.col("_cat").isNotNull(), F.col("row")), ignorenulls=True).over(w)
-    last_status = F.last(F.when(F.col("_status").isNotNull(), F.struct("row", "_status")), ignorenulls=True).over(w)
-    labelled = events.select(
-        *SHEET, "row", "_data",
-        F.last("_cat", ignorenulls=True).over(w).alias("category"),
-        last_cat_row.alias("_cat_row"),
-        last_status.alias("_st"),
-    )
-    status = F.when(F.col("_st.row") > F.col("_cat_row"), F.col("_st._status"))
-    return labelled.filter(F.col("_data")).select(*SHEET, "row", "category", status.alias("status"))
 
+# Result lists ------------------------------------------------------------------
 
-def keep_result_rows(labels: DataFrame, rows: DataFrame) -> DataFrame:
+def is_result() -> Column:
     """Records inside a category whose bib field is one to three ASCII digits."""
-    return (
-        labels.filter(F.col("category").isNotNull())
-        .join(rows.select(*SHEET, "row", "nr"), [*SHEET, "row"], "inner")
-        .filter(is_digits("nr", 1, 3))
-        .select(*SHEET, "row", F.col("nr").cast("bigint").alias("bib"))
-    )
+    return F.col("category").isNotNull() & is_digits("nr", 1, 3)
+
+
+def find_sheet_markers(cells: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Category headings and DNF/DNS markers in the first two columns of result sheets."""
+    return _marked(cells, aliases).filter(F.col("marker").isNotNull()).select(*SHEET, "row", "col", "value", "marker", "category")
+
+
+def result_records(book: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The records below the first 'Pos.' header row of each result sheet."""
+    return sheet_records(book, aliases, keep=("stage",)).filter(F.col("row") > F.col("header_row"))
 
 
 def parse_stage_results(cells: DataFrame, stages: DataFrame, aliases: DataFrame) -> DataFrame:
     """Sectioned result sheets to typed stage result rows with category and status."""
-    book = result_workbooks(cells, stages)
-    rows = promote_header(book)
-    labels = label_sections(rows, find_sheet_markers(book, aliases))
-    kept = keep_result_rows(labels, rows)
-    where = book.select(*SHEET, "race_id", "stage").dropDuplicates(SHEET)
-    return (
-        kept.join(rows, [*SHEET, "row"], "inner")
-        .join(labels, [*SHEET, "row"], "inner")
-        .join(where, SHEET, "inner")
-        .select(
-            *SHEET, "row", "race_id", "stage", "category",
-            _whole_number("pos").alias("place"), "bib",
-            F.col("name").alias("last_name"), F.col("vorname").alias("first_name"),
-            _whole_number("anz_rd").alias("laps"), F.col("gesamtzeit").alias("time_text"), "status",
-        )
+    return result_records(result_workbooks(cells, stages), aliases).filter(is_result()).select(
+        *SHEET, "row", "race_id", "stage", "category",
+        _whole_number("pos").alias("place"), F.col("nr").cast("bigint").alias("bib"),
+        F.col("name").alias("last_name"), F.col("vorname").alias("first_name"),
+        _whole_number("anz_rd").alias("laps"), F.col("gesamtzeit").alias("time_text"), "status",
     )
 
 
 # Prize matrices ----------------------------------------------------------------
 
-def stage_anchors(book: DataFrame, stages: DataFrame) -> DataFrame:
+def is_anchor() -> Column:
     """Cells in rows 1-5 of a prize sheet whose text is a stage name of the sheet's race."""
-    names = stages.select("race_id", F.col("stage").alias("value")).distinct()
-    return (
-        book.filter(F.col("row") <= ANCHOR_MAX_ROW)
-        .join(names, ["race_id", "value"], "inner")
-        .select(*SHEET, "race_id", F.col("value").alias("stage"), F.col("row").alias("_arow"), F.col("col").alias("_acol"))
-    )
+    return (F.col("row") <= ANCHOR_MAX_ROW) & F.array_contains("stages", F.col("value"))
 
 
-def header_runs(book: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Prize type, unit and credit text of each header column right of a stage anchor.
+def prize_blocks(book: DataFrame) -> DataFrame:
+    """The cells below and to the right of each stage anchor, with what they mean in its block.
 
-    The run starts one column right of the anchor, one row below it, and
-    stops before the first column with no stored cell in that row.
+    Columns: file, sheet, race_id, label (cell A1), stage, `below` (rows below
+    the anchor), col, value; prize_type, unit and credit_text of the column; and
+    the `lap` of the row, a whole number in the anchor's column from four rows
+    below it. A block's columns start right of the anchor and stop before the
+    first one without a stored cell in the row below it.
     """
-    below = book.select(*SHEET, "row", "col", "value")
-    first = (
-        anchors.join(below, SHEET, "inner")
-        .filter((F.col("row") == F.col("_arow") + 1) & (F.col("col") > F.col("_acol")))
-        .withColumn("_rn", F.row_number().over(Window.partitionBy(*SHEET, "stage", "_acol").orderBy("col")))
-        .filter(F.col("col") - F.col("_acol") == F.col("_rn"))
-        .select(*SHEET, "stage", "_arow", "col")
-    )
-    block = first.join(below, [*SHEET, "col"], "inner").filter(
-        (F.col("row") > F.col("_arow")) & (F.col("row") <= F.col("_arow") + 3)
-    )
-    values = block.groupBy(*SHEET, "stage", "col").agg(
-        F.max(F.when(F.col("row") == F.col("_arow") + 1, F.col("value"))).alias("prize_type"),
-        F.max(F.when(F.col("row") == F.col("_arow") + 2, F.col("value"))).alias("unit"),
-        F.max(F.when(F.col("row") == F.col("_arow") + 3, F.col("value"))).alias("credit_text"),
+    anchor = F.when(is_anchor(), F.struct("row", "col", F.col("value").alias("stage")))
+    anchors = F.collect_set(anchor).over(Window.partitionBy(*SHEET))
+    inside = F.filter("_anchors", lambda a: (a["row"] < F.col("row")) & (a["col"] <= F.col("col")))
+    cells = (
+        book.withColumns({"_anchors": anchors, "label": sheet_title()})
+        .select(*SHEET, "race_id", "label", "row", "col", "value", F.explode(inside).alias("_anchor"))
+        .select(*SHEET, "race_id", "label", "_anchor.stage", F.col("_anchor.col").alias("_start"),
+                (F.col("row") - F.col("_anchor.row")).alias("below"), "col", "value")
     )
-    return first.select(*SHEET, "stage", "col").join(values, [*SHEET, "stage", "col"], "left")
+    block = [*SHEET, "stage", "_start"]
+    right = F.when(F.col("col") > F.col("_start"), F.col("col"))
+    nth = F.count(right).over(Window.partitionBy(*block, "below").orderBy("col"))
+    column, line = Window.partitionBy(*block, "col"), Window.partitionBy(*block, "below")
 
+    def in_column(below: int) -> Column:
+        return F.max(F.when(F.col("below") == below, F.col("value"))).over(column)
 
-def expand_credits(runs: DataFrame) -> DataFrame:
-    """One credit per place from credit text: each run of digits, in order, from place 1."""
-    return runs.select(*SHEET, "stage", "col", F.posexplode(digit_runs("credit_text")).alias("_pos", "_credit")).select(
-        *SHEET, "stage", "col", (F.col("_pos") + 1).cast("int").alias("place"),
-        F.col("_credit").try_cast("bigint").alias("credit"),
+    starts = F.max((F.col("below") == 1) & (F.col("col") > F.col("_start")) & (F.col("col") - F.col("_start") == F.col("_nth"))).over(column)
+    lap = F.max(F.when((F.col("col") == F.col("_start")) & (F.col("below") >= 4), _whole_number("value"))).over(line)
+    return (
+        cells.withColumns({"_nth": nth, "lap": lap})
+        .withColumns({"_used": starts, "prize_type": in_column(1), "unit": in_column(2), "credit_text": in_column(3)})
+        .filter("_used").drop("_start", "_nth", "_used")
     )
 
 
-def unpivot_marks(book: DataFrame, anchors: DataFrame, runs: DataFrame) -> DataFrame:
-    """(lap, prize type) rows from the lowercase x marks below each stage block.
+def header_runs(blocks: DataFrame) -> DataFrame:
+    """Prize type, unit and credit text of each header column right of a stage anchor."""
+    return blocks.filter(F.col("below") == 1).select(*SHEET, "stage", "col", "prize_type", "unit", "credit_text")
 
-    Lap rows are rows from four below the anchor whose cell in the anchor's
-    column is a whole number; marks outside the block's header columns and a
-    capital X are ignored.
-    """
-    cells = book.select(*SHEET, "row", "col", "value")
-    laps = (
-        anchors.join(cells, SHEET, "inner")
-        .filter((F.col("col") == F.col("_acol")) & (F.col("row") >= F.col("_arow") + 4) & is_digits("value"))
-        .select(*SHEET, "stage", "row", F.col("value").try_cast("int").alias("lap"))
-    )
-    marks = cells.filter(F.col("value").startswith("x"))
-    return (
-        laps.join(marks, [*SHEET, "row"], "inner")
-        .join(runs, [*SHEET, "stage", "col"], "inner")
-        .select(*SHEET, "stage", "lap", "col", "prize_type", "unit", "credit_text")
-    )
+
+def credits_by_place() -> Column:
+    """Credit text as an array of credits: each run of digits, in order, from place 1."""
+    return F.transform(digit_runs("credit_text"), lambda digits: digits.try_cast("bigint"))
 
 
-def sheet_titles(book: DataFrame) -> DataFrame:
-    """Per (file, sheet) of a workbook its A1 text (null when there is no A1 cell)."""
-    sheets = book.select(*SHEET).distinct()
-    a1 = book.filter((F.col("row") == 1) & (F.col("col") == 1)).select(*SHEET, F.col("value").alias("title"))
-    return sheets.join(a1, SHEET, "left")
+def expand_credits(runs: DataFrame) -> DataFrame:
+    """One credit per place from credit text."""
+    places = runs.select(*SHEET, "stage", "col", F.posexplode(credits_by_place()).alias("_pos", "credit"))
+    return places.select(*SHEET, "stage", "col", (F.col("_pos") + 1).cast("int").alias("place"), "credit")
+
+
+def prize_marks(blocks: DataFrame) -> DataFrame:
+    """Cells that offer a prize: a lowercase x in a lap's row; marks outside the header columns and a capital X are none."""
+    return blocks.filter(F.col("lap").isNotNull() & F.col("value").startswith("x"))
 
 
 def recode_prize_sheets(book: DataFrame, aliases: DataFrame) -> DataFrame:
     """Prize sheets' A1 labels mapped to rating categories; unknown labels give null."""
-    labels = aliases_of(aliases, "prizes")
-    titled = sheet_titles(book).withColumnRenamed("title", "label")
-    return titled.join(labels, "label", "left").select(*SHEET, "label", "category")
+    label = F.max(F.when((F.col("row") == 1) & (F.col("col") == 1), F.col("value")))
+    titled = book.groupBy(*SHEET).agg(label.alias("label"))
+    return titled.join(aliases_of(aliases, "prizes"), "label", "left").select(*SHEET, "label", "category")
 
 
 def parse_prize_schedule(cells: DataFrame, races: DataFrame, stages: DataFrame, aliases: DataFrame) -> DataFrame:
     """Prize matrices to schedule rows: one per stage, category, prize type, lap and place."""
-    book = prize_workbooks(cells, races)
-    anchors = stage_anchors(book, stages)
-    runs = header_runs(book, anchors)
-    marks = unpivot_marks(book, anchors, runs)
-    credits = expand_credits(runs)
-    sheet_info = recode_prize_sheets(book, aliases).join(
-        book.select(*SHEET, "race_id").dropDuplicates(SHEET), SHEET, "inner"
-    )
-    return (
-        marks.join(credits, [*SHEET, "stage", "col"], "inner")
-        .join(sheet_info, SHEET, "inner")
-        .select("race_id", "stage", "category", "prize_type", "lap", "place", "credit", "unit")
+    marks = prize_marks(prize_blocks(prize_workbooks(cells, races, stages)))
+    offered = marks.join(aliases_of(aliases, "prizes"), "label", "left").select(
+        "race_id", "stage", "category", "prize_type", "lap", "unit", F.posexplode(credits_by_place()).alias("_pos", "credit")
     )
+    place = (F.col("_pos") + 1).cast("int").alias("place")
+    return offered.select("race_id", "stage", "category", "prize_type", "lap", place, "credit", "unit")
 
 
 # Prize forms -------------------------------------------------------------------
 
+def is_form_title(title: str) -> Column:
+    """True when a title is `<stage>_<category>`: exactly two parts."""
+    return F.coalesce(F.size(split_title(title)) == 2, F.lit(False))
+
+
 def split_form_titles(book: DataFrame) -> DataFrame:
     """Each form sheet's A1 title split into stage and category; valid only with exactly two parts."""
-    parts = split_title("title")
-    valid = F.coalesce(F.size(parts) == 2, F.lit(False))
-    return sheet_titles(book).select(
-        *SHEET, "title", valid.alias("valid"),
-        F.when(valid, parts[0]).alias("stage"), F.when(valid, parts[1]).alias("category"),
+    title = F.max(F.when((F.col("row") == 1) & (F.col("col") == 1), F.col("value")))
+    valid, parts = F.col("valid"), split_title("title")
+    return book.groupBy(*SHEET).agg(title.alias("title")).withColumn("valid", is_form_title("title")).select(
+        *SHEET, "title", "valid", F.when(valid, parts[0]).alias("stage"), F.when(valid, parts[1]).alias("category"),
     )
 
 
+def form_entries(records: DataFrame) -> DataFrame:
+    """Filled lines of prize forms from the records of their sheets; lines with neither bib nor chip drop."""
+    parts = split_title("title")
+    numbers = {"lap": "int", "place": "int", "bib": "bigint", "chip": "bigint"}
+    lines = records.filter(is_form_title("title") & (F.col("row") > F.col("header_row")))
+    return lines.select(
+        *SHEET, "row", "race_id", parts[0].alias("stage"), parts[1].alias("category"), "prize_type",
+        *(F.col(c).try_cast(kind).alias(c) for c, kind in numbers.items()),
+    ).filter(F.col("bib").isNotNull() | F.col("chip").isNotNull())
+
+
 def parse_prize_forms(cells: DataFrame, races: DataFrame) -> DataFrame:
     """Filled prize forms to placing rows with bib and chip; unfilled rows drop."""
-    book = form_workbooks(cells, races)
-    titles = split_form_titles(book).filter(F.col("valid"))
-    header = (
-        book.filter(F.col("row") == FORM_HEADER_ROW)
-        .groupBy(*SHEET).agg(*_header_columns(FORM_HEADER))
-    )
-    body = book.join(header, SHEET, "inner").filter(F.col("row") > FORM_HEADER_ROW)
-    records = body.groupBy(*SHEET, "row").agg(*_pivot_fields(FORM_HEADER))
-    where = book.select(*SHEET, "race_id").dropDuplicates(SHEET)
-    return (
-        records.join(titles.select(*SHEET, "stage", "category"), SHEET, "inner")
-        .join(where, SHEET, "inner")
-        .select(
-            *SHEET, "row", "race_id", "stage", "category", "prize_type",
-            F.col("lap").try_cast("int").alias("lap"), F.col("place").try_cast("int").alias("place"),
-            F.col("bib").try_cast("bigint").alias("bib"), F.col("chip").try_cast("bigint").alias("chip"),
-        )
-        .filter(F.col("bib").isNotNull() | F.col("chip").isNotNull())
-    )
+    return form_entries(sheet_records(form_workbooks(cells, races)))
 
 
 def form_cells(schedule: DataFrame, by: list[str]) -> DataFrame:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peloton.functions.durations import is_duration
@@ -12,11 +10,41 @@ from peloton.operators import results, roster, sheets
 from peloton.sources.tables import replace_tables
 from peloton.tables import RaceTables
 
-def _finding(df: DataFrame, check: str, detail: Column) -> DataFrame:
-    """Findings of one check; file, sheet and row are null where the problem is not in a workbook."""
-    where = {"race_id": "bigint", "file": "string", "sheet": "string", "row": "int"}
-    place = [(F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in where.items()]
-    return df.select(place[0], F.lit(check).alias("check_name"), *place[1:], detail.cast("string").alias("detail"))
+def _workbook_findings(t: RaceTables) -> DataFrame:
+    """Problems of all workbooks from one pass over their cells: race_id, check_name, file, sheet, row, detail, chip.
+
+    A problem of a whole sheet is noted at the sheet's last row, where everything above has been seen. For an
+    entry given only by a chip, `chip` is set; whether the roster knows it is left to the caller.
+    """
+    w = Window.partitionBy("file", "sheet").orderBy("row")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    book = sheets.race_workbooks(t.cells, t.races, t.stages)
+    anchors = F.collect_set(F.when(sheets.is_anchor(), F.col("value"))).over(Window.partitionBy("file", "sheet"))
+    missing = F.array_except("stages", anchors)
+    records = sheets.sheet_records(book.withColumn("missing", missing), t.category_aliases, keep=("layout", "missing"))
+    records = records.withColumns({"last": F.lead("row").over(w).isNull(), "headings": F.count("category").over(so_far)})
+
+    def found(condition: Column, check: str, detail: Column, row: Column, chip: Column) -> Column:
+        finding = F.struct(F.lit(check).alias("check_name"), row.cast("int").alias("row"), detail.alias("detail"), chip.cast("bigint").alias("chip"))
+        return F.when(condition, F.array(finding)).otherwise(F.array())
+
+    none, row, layout = F.lit(None), F.col("row"), F.col("layout")
+    results, forms, last = layout == "results", layout == "forms", F.col("last")
+    below_header = row > F.col("header_row")
+    unreadable = F.col("gesamtzeit").isNotNull() & ~is_duration("gesamtzeit")
+    chip, title = F.col("chip").try_cast("bigint"), F.coalesce("title", F.lit("<no title>"))
+    chip_only = sheets.is_form_title("title") & F.col("bib").try_cast("bigint").isNull() & chip.isNotNull()
+    stages = F.when((layout == "prizes") & last, F.col("missing")).otherwise(F.array())
+    findings = F.concat(
+        found(results & last & (F.col("headings") == 0), "category", F.lit("result sheet without a category heading"), none, none),
+        found(results & last & F.col("header_row").isNull(), "header", F.lit("result sheet without a 'Pos.' header row"), none, none),
+        F.flatten(F.transform(stages, lambda s: found(
+            F.lit(True), "anchor", F.concat_ws(" ", F.lit("prize sheet without an anchor for stage"), s), none, none))),
+        found(forms & last & ~sheets.is_form_title("title"), "title", title, none, none),
+        found(forms & below_header & chip_only, "chip", F.concat_ws(" ", F.lit("chip"), chip), row, chip),
+        found(results & below_header & sheets.is_result() & unreadable, "time", F.col("gesamtzeit"), row, none),
+    )
+    return records.select("race_id", "file", "sheet", F.explode(findings).alias("found")).select("race_id", "file", "sheet", "found.*")
 
 
 def validate_inputs(t: RaceTables) -> DataFrame:
@@ -26,46 +54,21 @@ def validate_inputs(t: RaceTables) -> DataFrame:
     heading or a 'Pos.' header; `anchor`, stages that a prize sheet of their race
     does not name; `title`, form titles that are not `<stage>_<category>`;
     `chip`, entries and filled forms with an unknown chip; `time`, result times
-    that are present but unreadable.
+    that are present but unreadable. File, sheet and row are null where the
+    problem is not in a workbook or not in one row.
     """
-    sheet = ["race_id", "file", "sheet"]
-    result_book = sheets.result_workbooks(t.cells, t.stages)
-    result_sheets = result_book.select(*sheet).distinct()
-    markers = sheets.find_sheet_markers(result_book, t.category_aliases).filter(F.col("marker") == "category")
-    no_category = result_sheets.join(markers.select("file", "sheet"), ["file", "sheet"], "left_anti")
-    header_rows = result_book.filter(
-        (F.col("col") == 1) & (F.col("value") == sheets.HEADER_MARKER) & (F.col("row") <= sheets.HEADER_MAX_ROW)
+    entries = t.raw_placings.filter(F.col("bib").isNull() & F.col("chip").isNotNull()).select(
+        "race_id", F.lit("chip").alias("check_name"), F.concat_ws(" ", F.lit("chip"), "chip").alias("detail"), "chip"
     )
-    no_header = result_sheets.join(header_rows.select("file", "sheet"), ["file", "sheet"], "left_anti")
-
-    prize_book = sheets.prize_workbooks(t.cells, t.races)
-    expected = prize_book.select(*sheet).distinct().join(t.stages.select("race_id", "stage").distinct(), "race_id")
-    anchors = sheets.stage_anchors(prize_book, t.stages).select("file", "sheet", "stage")
-    no_anchor = expected.join(anchors, ["file", "sheet", "stage"], "left_anti")
-
-    form_book = sheets.form_workbooks(t.cells, t.races)
-    titles = sheets.split_form_titles(form_book).join(form_book.select(*sheet).distinct(), ["file", "sheet"])
-
-    current_roster = roster.current_roster(t.riders, t.category_aliases)
-    entries = roster.unknown_chip_placings(t.raw_placings, current_roster)
-    forms = roster.with_unknown_chip(sheets.parse_prize_forms(t.cells, t.races), current_roster)
-    chip = F.concat_ws(" ", F.lit("chip"), F.col("chip").cast("string"))
-
-    export_times = results.unparseable_result_times(results.merge_result_corrections(t.stage_results))
-    parsed = sheets.parse_stage_results(t.cells, t.stages, t.category_aliases)
-    sheet_times = parsed.filter(F.col("time_text").isNotNull() & ~is_duration("time_text"))
-
-    findings = [
-        _finding(no_category, "category", F.lit("result sheet without a category heading")),
-        _finding(no_header, "header", F.lit("result sheet without a 'Pos.' header row")),
-        _finding(no_anchor, "anchor", F.concat_ws(" ", F.lit("prize sheet without an anchor for stage"), F.col("stage"))),
-        _finding(titles.filter(~F.col("valid")), "title", F.coalesce(F.col("title"), F.lit("<no title>"))),
-        _finding(entries, "chip", chip),
-        _finding(forms, "chip", chip),
-        _finding(export_times, "time", F.concat_ws(" ", F.lit("result"), F.col("result_id").cast("string"), F.col("time_text"))),
-        _finding(sheet_times, "time", F.col("time_text")),
-    ]
-    return reduce(DataFrame.unionByName, findings)
+    times = results.unparseable_result_times(results.merge_result_corrections(t.stage_results)).select(
+        "race_id", F.lit("time").alias("check_name"), F.concat_ws(" ", F.lit("result"), "result_id", "time_text").alias("detail")
+    )
+    noted = _workbook_findings(t)
+    for more in (entries, times):
+        noted = noted.unionByName(more, allowMissingColumns=True)
+    owners = roster.chip_owners(roster.current_roster(t.riders, t.category_aliases))
+    unknown = noted.join(owners.select("race_id", "chip"), ["race_id", "chip"], "left_anti")
+    return unknown.select("race_id", "check_name", "file", "sheet", "row", "detail")
 
 
 def input_findings_summary(t: RaceTables) -> DataFrame:

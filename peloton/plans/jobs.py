@@ -246,25 +246,22 @@ def find_sheet_markers(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.find_sheet_markers(sheets.result_workbooks(t.cells, t.stages), t.category_aliases)
 
 
-def promote_header(spark: SparkSession, folder: str) -> DataFrame:
+def _result_records(spark: SparkSession, folder: str) -> DataFrame:
     t = RaceTables(spark, folder)
-    return sheets.promote_header(sheets.result_workbooks(t.cells, t.stages))
+    return sheets.result_records(sheets.result_workbooks(t.cells, t.stages), t.category_aliases)
 
 
-def _result_rows(t: RaceTables):
-    book = sheets.result_workbooks(t.cells, t.stages)
-    rows = sheets.promote_header(book)
-    labels = sheets.label_sections(rows, sheets.find_sheet_markers(book, t.category_aliases))
-    return rows, labels
+def promote_header(spark: SparkSession, folder: str) -> DataFrame:
+    return _result_records(spark, folder).select("file", "sheet", "row", *sheets.RESULT_HEADER.values())
 
 
 def label_sections(spark: SparkSession, folder: str) -> DataFrame:
-    return _result_rows(RaceTables(spark, folder))[1]
+    return _result_records(spark, folder).select("file", "sheet", "row", "category", "status")
 
 
 def keep_result_rows(spark: SparkSession, folder: str) -> DataFrame:
-    rows, labels = _result_rows(RaceTables(spark, folder))
-    return sheets.keep_result_rows(labels, rows)
+    kept = _result_records(spark, folder).filter(sheets.is_result())
+    return kept.select("file", "sheet", "row", F.col("nr").cast("bigint").alias("bib"))
 
 
 def parse_stage_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,22 +269,22 @@ def parse_stage_results(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.parse_stage_results(t.cells, t.stages, t.category_aliases)
 
 
-def _prize_blocks(t: RaceTables):
-    book = sheets.prize_workbooks(t.cells, t.races)
-    anchors = sheets.stage_anchors(book, t.stages)
-    return book, anchors, sheets.header_runs(book, anchors)
+def _prize_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    t = RaceTables(spark, folder)
+    return sheets.prize_blocks(sheets.prize_workbooks(t.cells, t.races, t.stages))
 
 
 def header_runs(spark: SparkSession, folder: str) -> DataFrame:
-    return _prize_blocks(RaceTables(spark, folder))[2]
+    return sheets.header_runs(_prize_blocks(spark, folder))
 
 
 def expand_credits(spark: SparkSession, folder: str) -> DataFrame:
-    return sheets.expand_credits(_prize_blocks(RaceTables(spark, folder))[2])
+    return sheets.expand_credits(header_runs(spark, folder))
 
 
 def unpivot_marks(spark: SparkSession, folder: str) -> DataFrame:
-    return sheets.unpivot_marks(*_prize_blocks(RaceTables(spark, folder)))
+    marks = sheets.prize_marks(_prize_blocks(spark, folder))
+    return marks.select("file", "sheet", "stage", "lap", "col", "prize_type", "unit", "credit_text")
 
 
 def parse_prize_schedule(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,7 +294,7 @@ def parse_prize_schedule(spark: SparkSession, folder: str) -> DataFrame:
 
 def recode_prize_sheets(spark: SparkSession, folder: str) -> DataFrame:
     t = RaceTables(spark, folder)
-    return sheets.recode_prize_sheets(sheets.prize_workbooks(t.cells, t.races), t.category_aliases)
+    return sheets.recode_prize_sheets(sheets.prize_workbooks(t.cells, t.races, t.stages), t.category_aliases)
 
 
 def split_form_titles(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 Spark has no Excel source, so a folder of workbooks is read with the
 binaryFile source and every file is decoded inside its task (an .xlsx file is
-a zip of XML parts and cannot be split). All layout logic stays in the
-DataFrame operators of peloton.operators.sheets; this reader only turns
-stored cells into rows.
+a zip of XML parts and cannot be split). Sheets are decoded as a stream, row by
+row, so a task holds one workbook's shared texts and a few thousand cells
+beside the packed files that Spark hands it. All layout logic stays in the
+DataFrame operators of peloton.operators.sheets; this reader only turns stored
+cells into rows.
 """
 
 from __future__ import annotations
@@ -13,23 +15,26 @@ import io
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from peloton.schemas import CELLS
 from peloton.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PKG_REL = "http://schemas.openxmlformats.org/package/2006/relationships"
-# Built-in number formats that show a date or a time of day.
-_TIME_FORMAT_IDS = set(range(14, 23)) | set(range(45, 48))
+# Built-in number formats that show a date, and those that show only a time.
+_DATE_FORMAT_IDS = {14, 15, 16, 17, 22}
+_TIME_FORMAT_IDS = {18, 19, 20, 21, 45, 46, 47}
 _REF = re.compile(r"([A-Z]+)([0-9]+)")
+CELLS_PER_BATCH = 10_000
 
 
 def _col_number(letters: str) -> int:
@@ -39,25 +44,40 @@ def _col_number(letters: str) -> int:
     return n
 
 
-def _text_of(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+def _text_of(node: ET.Element) -> str:
+    """Plain or formatted text; reading aids beside the text are left out."""
+    parts = (*node.iterfind(f"{_MAIN}t"), *node.iterfind(f"{_MAIN}r/{_MAIN}t"))
+    return "".join(t.text or "" for t in parts)
 
 
-def _time_styles(zf: zipfile.ZipFile) -> set[int]:
-    """Indexes of cell styles whose number format shows a time."""
+def _elements(zf: zipfile.ZipFile, part: str, tag: str) -> Iterator[ET.Element]:
+    """The elements of one kind in an XML part, each dropped from memory once the next is asked for."""
+    with zf.open(part) as stream:
+        open_ = []
+        for event, node in ET.iterparse(stream, events=("start", "end")):
+            if event == "start":
+                open_.append(node)
+                continue
+            open_.pop()
+            if node.tag == _MAIN + tag:
+                yield node
+                if open_:
+                    open_[-1].clear()
+
+
+def _time_styles(zf: zipfile.ZipFile) -> dict[int, bool]:
+    """Cell styles whose number format shows a time; True where it shows no date, so that days count as hours."""
     if "xl/styles.xml" not in zf.namelist():
-        return set()
+        return {}
     root = ET.fromstring(zf.read("xl/styles.xml"))
-    custom = {}
-    for f in root.iterfind("m:numFmts/m:numFmt", _NS):
-        code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", f.get("formatCode", "")).lower()
-        custom[int(f.get("numFmtId"))] = bool(re.search(r"[hs]", code))
-    styles = set()
-    for i, xf in enumerate(root.iterfind("m:cellXfs/m:xf", _NS)):
-        fid = int(xf.get("numFmtId", "0"))
-        if fid in _TIME_FORMAT_IDS or custom.get(fid, False):
-            styles.add(i)
-    return styles
+    shown = dict.fromkeys(_DATE_FORMAT_IDS, False) | dict.fromkeys(_TIME_FORMAT_IDS, True)
+    for f in root.iterfind(f"{_MAIN}numFmts/{_MAIN}numFmt"):
+        # Quoted words and colours or languages in brackets are no format letters; [h] and its like are.
+        code = re.sub(r'"[^"]*"|\\.|\[(?!h+\]|m+\]|s+\])[^\]]*\]', "", f.get("formatCode", "").lower())
+        if re.search("[hs]", code):
+            shown[int(f.get("numFmtId"))] = not re.search("[dy]", code)
+    formats = (int(xf.get("numFmtId", "0")) for xf in root.iterfind(f"{_MAIN}cellXfs/{_MAIN}xf"))
+    return {i: shown[fid] for i, fid in enumerate(formats) if fid in shown}
 
 
 def _render_number(text: str) -> str:
@@ -65,50 +85,54 @@ def _render_number(text: str) -> str:
     return str(int(v)) if v.is_integer() else repr(v)
 
 
-def _render_time(text: str) -> str:
-    seconds = round((float(text) % 1.0) * 86400) % 86400
-    return f"{seconds // 3600}:{seconds // 60 % 60:02d}:{seconds % 60:02d}"
-
-
-def decode_workbook(content: bytes, file: str) -> list[tuple]:
-    """Every stored cell of every sheet of one workbook as (file, sheet, row, col, value, kind)."""
+def _render_time(text: str, elapsed: bool) -> str:
+    """A number of days as H:MM:SS: all its hours if it is elapsed time, else the time of day."""
+    seconds = round(float(text) * 86400)
+    if not elapsed:
+        seconds %= 86400
+    sign, seconds = "-" * (seconds < 0), abs(seconds)
+    return f"{sign}{seconds // 3600}:{seconds // 60 % 60:02d}:{seconds % 60:02d}"
+
+
+def _value_of(cell: ET.Element, shared: list[str], time_styles: dict[int, bool]) -> tuple[str | None, str]:
+    """Value and kind of a stored cell."""
+    written, stored = cell.get("t", "n"), cell.findtext(f"{_MAIN}v")
+    if written == "inlineStr":
+        inline = cell.find(f"{_MAIN}is")
+        return ("" if inline is None else _text_of(inline)), "text"
+    if not stored:
+        return None, "blank"
+    if written == "s":
+        return shared[int(stored)], "text"
+    if written in ("str", "e"):
+        return stored, "text"
+    if written == "b":
+        return ("TRUE" if stored == "1" else "FALSE"), "text"
+    style = int(cell.get("s", "0"))
+    if style in time_styles:
+        return _render_time(stored, time_styles[style]), "time"
+    return _render_number(stored), "number"
+
+
+def workbook_cells(content: bytes) -> Iterator[tuple[str, int, int, str | None, str]]:
+    """Every stored cell of every sheet of one workbook as (sheet, row, col, value, kind), row by row.
+
+    Rows and cells that do not state their place follow the one before them.
+    """
     zf = zipfile.ZipFile(io.BytesIO(content))
-    names = set(zf.namelist())
-    shared = []
-    if "xl/sharedStrings.xml" in names:
-        shared = [_text_of(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iterfind("m:si", _NS)]
+    shared = [_text_of(si) for si in _elements(zf, "xl/sharedStrings.xml", "si")] if "xl/sharedStrings.xml" in zf.namelist() else []
     time_styles = _time_styles(zf)
-    rels = {
-        r.get("Id"): r.get("Target")
-        for r in ET.fromstring(zf.read("xl/_rels/workbook.xml.rels")).iter(f"{{{_PKG_REL}}}Relationship")
-    }
-    out = []
-    for sheet in ET.fromstring(zf.read("xl/workbook.xml")).iterfind("m:sheets/m:sheet", _NS):
-        target = rels[sheet.get(f"{{{_REL_NS}}}id")]
-        path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
-        root = ET.fromstring(zf.read(path))
-        name = sheet.get("name")
-        for c in root.iterfind("m:sheetData/m:row/m:c", _NS):
-            letters, row = _REF.fullmatch(c.get("r")).groups()
-            kind_attr = c.get("t", "n")
-            v = c.find("m:v", _NS)
-            if kind_attr == "inlineStr":
-                is_node = c.find("m:is", _NS)
-                value, kind = (_text_of(is_node) if is_node is not None else ""), "text"
-            elif v is None or v.text is None:
-                value, kind = None, "blank"
-            elif kind_attr == "s":
-                value, kind = shared[int(v.text)], "text"
-            elif kind_attr in ("str", "e"):
-                value, kind = v.text, "text"
-            elif kind_attr == "b":
-                value, kind = ("TRUE" if v.text == "1" else "FALSE"), "text"
-            elif int(c.get("s", "0")) in time_styles:
-                value, kind = _render_time(v.text), "time"
-            else:
-                value, kind = _render_number(v.text), "number"
-            out.append((file, name, int(row), _col_number(letters), value, kind))
-    return out
+    links = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels")).iter(f"{{{_PKG_REL}}}Relationship")
+    targets = {r.get("Id"): r.get("Target") for r in links}
+    for sheet in ET.fromstring(zf.read("xl/workbook.xml")).iterfind(f"{_MAIN}sheets/{_MAIN}sheet"):
+        target = targets[sheet.get(f"{{{_REL_NS}}}id")]
+        row = 0
+        for line in _elements(zf, posixpath.normpath(posixpath.join("/xl", target)).lstrip("/"), "row"):
+            row, col = int(line.get("r", row + 1)), 0
+            for cell in line.iterfind(f"{_MAIN}c"):
+                place = cell.get("r")
+                col = _col_number(_REF.fullmatch(place).group(1)) if place else col + 1
+                yield sheet.get("name"), row, col, *_value_of(cell, shared, time_styles)
 
 
 def _without_scheme(path: str) -> str:
@@ -117,15 +141,18 @@ def _without_scheme(path: str) -> str:
 
 def _decoder(root: str):
     prefix = _without_scheme(root) + "/"
+    schema = pa.schema([("file", pa.string()), ("sheet", pa.string()), ("row", pa.int32()), ("col", pa.int32()),
+                        ("value", pa.string()), ("kind", pa.string())])
 
-    def decode(batches):
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for path, content in zip(batch["path"], batch["content"]):
-                local = _without_scheme(path)
-                rel = local[len(prefix):] if local.startswith(prefix) else posixpath.basename(local)
-                rows.extend(decode_workbook(content, rel))
-            yield pd.DataFrame(rows, columns=CELLS.fieldNames()).astype({"row": "int32", "col": "int32"})
+            for path, content in zip(batch.column("path"), batch.column("content"), strict=True):
+                local = _without_scheme(path.as_py())
+                file = local[len(prefix):] if local.startswith(prefix) else posixpath.basename(local)
+                cells = workbook_cells(content.as_py())
+                while some := list(islice(cells, CELLS_PER_BATCH)):
+                    columns = [[file] * len(some), *zip(*some, strict=True)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
     return decode
 
@@ -133,8 +160,11 @@ def _decoder(root: str):
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """All stored cells of every .xlsx workbook below a folder, file paths relative to it.
 
-    Whole numbers render without a decimal part, time-formatted numbers as
-    H:MM:SS, and stored blank cells as a null value of kind 'blank'.
+    Whole numbers render without a decimal part; numbers in a time format as
+    H:MM:SS, with more than 24 hours where the format shows no date; stored blank
+    cells as a null value of kind 'blank'. Spark hands workbooks to a task in
+    batches of at most `spark.sql.execution.arrow.maxBytesPerBatch`, or one by one
+    where they are larger.
     """
     files = (
         spark.read.format("binaryFile")
@@ -143,12 +173,4 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
         .load(folder)
         .select("path", "content")
     )
-    return files.mapInPandas(_decoder(folder), CELLS)
-
-
-def count_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Number of workbook files below a folder (to check that every file was read)."""
-    return (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-        .option("recursiveFileLookup", "true").load(folder).agg(F.count(F.lit(1)).alias("files"))
-    )
+    return files.mapInArrow(_decoder(folder), CELLS)

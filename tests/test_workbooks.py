@@ -1,15 +1,53 @@
 """The workbook reader on a small hand-built .xlsx with shared strings, a time style and blanks."""
 
+import io
 import os
 import tempfile
+import tracemalloc
 import zipfile
 
-from peloton.sources.workbooks import read_workbooks
+from peloton.sources.workbooks import read_workbooks, workbook_cells
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
+def _package(sheets, styles=""):
+    """A workbook of the given sheets, as bytes: {name: rows in XML}."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        named = "".join(f'<sheet name="{n}" sheetId="{i}" r:id="rId{i}"/>' for i, n in enumerate(sheets, 1))
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>{named}</sheets></workbook>')
+        links = "".join(f'<Relationship Id="rId{i}" Target="worksheets/sheet{i}.xml"/>' for i in range(1, len(sheets) + 1))
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{links}</Relationships>')
+        z.writestr("xl/styles.xml", f'<styleSheet xmlns="{MAIN}">{styles}</styleSheet>')
+        for i, rows in enumerate(sheets.values(), 1):
+            z.writestr(f"xl/worksheets/sheet{i}.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>')
+    return out.getvalue()
+
+
+def test_times_beyond_a_day_and_cells_without_places():
+    formats = ["0", "21", "22", "46", "164", "165", "166"]
+    styles = ('<numFmts><numFmt numFmtId="164" formatCode="[hh]:mm:ss"/><numFmt numFmtId="165" formatCode="dd.mm.yy hh:mm"/>'
+              '<numFmt numFmtId="166" formatCode="[Red]0.0 &quot;hours&quot;"/></numFmts>'
+              "<cellXfs>" + "".join(f'<xf numFmtId="{f}"/>' for f in formats) + "</cellXfs>")
+    cells = "".join(f'<c s="{i}"><v>1.5</v></c>' for i in range(len(formats)))
+    book = _package({"S": f'<row>{cells}</row><row r="5"><c r="C5"><v>1</v></c><c><v>2</v></c></row><row><c><v>3</v></c></row>'}, styles)
+    got = list(workbook_cells(book))
+    assert [v for _, row, _, v, _ in got if row == 1] == ["1.5", "36:00:00", "12:00:00", "36:00:00", "36:00:00", "12:00:00", "1.5"]
+    assert [(row, col, v) for _, row, col, v, _ in got if row > 1] == [(5, 3, "1"), (5, 4, "2"), (6, 1, "3")]
+
+
+def test_large_sheets_are_decoded_as_a_stream():
+    book = _package({"S": "".join(f'<row r="{r}"><c r="A{r}"><v>{r}</v></c></row>' for r in range(1, 200_001))})
+    tracemalloc.start()
+    count = sum(1 for _ in workbook_cells(book))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == 200_000 and peak < 5_000_000
+
+
 def _write(path):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with zipfile.ZipFile(path, "w") as z:

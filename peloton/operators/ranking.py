@@ -4,40 +4,46 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from peloton.session import stored
 
 def _sort_keys(order: list[tuple[str, bool]]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in order]
 
 
+def _neighbourhood(df: DataFrame, column: str) -> Column:
+    """A coarser value that sorts like the column: a few thousand neighbouring numbers, or texts with one beginning."""
+    if isinstance(df.schema[column].dataType, NumericType):
+        return F.floor(F.col(column) / 4096)
+    return F.substring(F.col(column).cast("string"), 1, 2)
+
+
 def assign_positions(df: DataFrame, by: list[str], order: list[tuple[str, bool]],
                      position: str = "position") -> DataFrame:
     """Number rows 1..n per group in the given order; ties never share a number.
 
-    `order` is a list of (column, ascending) pairs whose last entries break
-    ties (bib or team).
+    `order` is a list of (column, ascending) pairs whose last entry, a number or
+    a text, breaks ties (bib or team).
 
-    Rows are dealt out in ranges of group and order, so a large group is
-    spread over many tasks, also where most of its rows tie. The ranges are
-    stored once. Rows are numbered within their range, and a group that
-    reaches over several ranges adds the row counts of the earlier ones.
+    Rows are numbered in slices: those of one group that tie but for the last
+    column and are neighbours in it. So a large group is spread over many tasks,
+    also where most of its rows tie. A row's position is its number in its slice
+    plus the sizes of the slices before it; these are added up per group over
+    one row per slice, which are as few as the different times or points.
     """
-    keys = _sort_keys(order)
-    ranges = stored(df.repartitionByRange(*by, *keys).withColumn("_range", F.spark_partition_id()), "ranges")
-    own = F.row_number().over(Window.partitionBy(*by, "_range").orderBy(*keys))
-    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranges.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_size"))
-        .withColumn("_offset", F.sum("_size").over(before))
-        .filter(F.col("_offset").isNotNull())
-    )
-    same = [F.col(f"l.{c}").eqNullSafe(F.col(f"o.{c}")) for c in [*by, "_range"]]
-    numbered = ranges.withColumn("_own", own).alias("l").join(offsets.alias("o"), same, "left")
-    return numbered.select(
-        *[F.col(f"l.{c}") for c in df.columns],
-        (F.col("_own") + F.coalesce("_offset", F.lit(0))).cast("int").alias(position),
+    *leading, (last, ascending) = order
+    places = [(c, asc) for c, asc in leading] + [("_near", ascending)]
+    rows = df.withColumn("_slice", F.struct(*by, *(c for c, _ in leading), _neighbourhood(df, last).alias("_near")))
+    earlier = (
+        Window.partitionBy(*(F.col(f"_slice.{c}") for c in by))
+        .orderBy(*_sort_keys([(f"_slice.{c}", asc) for c, asc in places]))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    sizes = rows.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
+    before = sizes.select("_slice", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy("_slice").orderBy(*_sort_keys(order)))
+    numbered = rows.withColumn("_own", own).join(before, "_slice")
+    return numbered.select(*df.columns, (F.col("_own") + F.col("_before")).cast("int").alias(position))
 
 
 def assign_positions_simple(df: DataFrame, by: list[str], order: list[tuple[str, bool]],

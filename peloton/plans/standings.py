@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peloton.functions.durations import duration_text
@@ -222,20 +222,20 @@ class RaceStandings:
     def standings_after_each_stage(self) -> DataFrame:
         """Virtual overall standings after every listed stage, from cumulative net times.
 
-        Each stage row is joined to the race's later stages (at most the
-        number of stages of a race), then summed per (race, stage_no, bib).
+        A rider's running total stands until the stage of their next result.
         """
         stages = self.t.stages.select("race_id", "stage", "stage_no").dropDuplicates(["race_id", "stage"])
-        rows = self.stage_net_times.join(stages, ["race_id", "stage"], "inner").select(
-            "race_id", "bib", "category", F.col("stage_no").alias("_row_stage"), "net_us"
-        )
-        upto = stages.select("race_id", "stage_no")
-        expanded = rows.join(upto, "race_id").filter(F.col("_row_stage") <= F.col("stage_no"))
-        totals = expanded.groupBy("race_id", "stage_no", "bib").agg(
-            F.sum("net_us").alias("time_us"),
-            F.count(F.lit(1)).cast("int").alias("stages_counted"),
-            F.min(F.struct("_row_stage", "category")).getField("category").alias("category"),
+        listed = stages.groupBy("race_id").agg(F.collect_set("stage_no").alias("_listed"))
+        rider = Window.partitionBy("race_id", "bib").orderBy("_from", "category")
+        so_far = rider.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = self.stage_net_times.join(stages.withColumnRenamed("stage_no", "_from"), ["race_id", "stage"]).select(
+            "race_id", "bib", "_from", F.lead("_from").over(rider).alias("_next"),
+            F.sum("net_us").over(so_far).alias("time_us"),
+            F.count(F.lit(1)).over(so_far).cast("int").alias("stages_counted"),
+            F.first("category").over(so_far).alias("category"),
         )
+        holds = F.filter("_listed", lambda no: (no >= F.col("_from")) & (F.col("_next").isNull() | (no < F.col("_next"))))
+        totals = running.join(listed, "race_id").withColumn("stage_no", F.explode(holds)).drop("_from", "_next", "_listed")
         ranked = assign_positions(totals, ["race_id", "stage_no", "category"], [("time_us", True), ("bib", True)])
         return ranked.select("race_id", "stage_no", "category", "position", "bib", "time_us", "stages_counted")
 

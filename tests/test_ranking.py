@@ -1,8 +1,9 @@
+import os
 import random
 
-from peloton.operators import ranking
+from pyspark.sql import functions as F
+
 from peloton.operators.ranking import assign_positions, assign_positions_simple, best_n
-from peloton.session import stored
 
 
 def _rows(n=400, seed=7):
@@ -42,18 +43,35 @@ def test_positions_are_one_to_n(spark):
         assert sorted(positions) == list(range(1, len(positions) + 1))
 
 
-def test_a_fully_tied_group_is_spread_over_tasks(spark, monkeypatch):
-    kept = []
-    monkeypatch.setattr(ranking, "stored", lambda df, name: kept.append(stored(df, name)) or kept[-1])
+def test_a_fully_tied_group_is_spread_over_tasks(spark):
     before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the rows are few
     try:
-        df = spark.range(5000).selectExpr("1L AS race_id", "'c' AS category", "7L AS t", "id AS bib")
-        ranked = assign_positions(df, ["race_id", "category"], [("t", True), ("bib", True)]).collect()
+        df = spark.range(50_000).selectExpr("1L AS race_id", "'c' AS category", "7L AS t", "id AS bib")
+        ranked = assign_positions(df, ["race_id", "category"], [("t", True), ("bib", True)])
+        rows = ranked.withColumn("_task", F.spark_partition_id()).collect()
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
-    assert all(r.position == r.bib + 1 for r in ranked) and len(ranked) == 5000
-    assert kept[0].select("_range").distinct().count() > 1
+    assert all(r.position == r.bib + 1 for r in rows) and len(rows) == 50_000
+    assert len({r._task for r in rows}) > 1
+
+
+def test_ties_broken_by_text_and_nulls(spark):
+    teams = [None, "", "a", "Ab", "ab", "abc", "É", "éa", "z"]
+    df = spark.createDataFrame([(g, t, team) for g in ("x", None) for t in (5, None) for team in teams], "g string, t long, team string")
+    for asc in (True, False):
+        order = [("t", True), ("team", asc)]
+        assert _key(assign_positions(df, ["g"], order).collect()) == _key(assign_positions_simple(df, ["g"], order).collect())
+
+
+def test_ranking_leaves_no_files_behind(spark):
+    def files():
+        return {os.path.join(d, f) for d, _, found in os.walk(spark.sparkContext.getCheckpointDir().removeprefix("file:")) for f in found}
+
+    before = files()
+    df = spark.createDataFrame(_rows(), "race_id long, category string, t long, bib long")
+    assert assign_positions(df, ["race_id", "category"], [("t", True), ("bib", True)]).count() == 550
+    assert files() == before
 
 
 def test_best_n_keeps_smallest(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peloton.functions.durations import is_duration
 from peloton.operators import results, roster, sheets
-from peloton.sources.tables import replace_tables
+from peloton.sources.tables import TableStore
 from peloton.tables import RaceTables
 
 def _workbook_findings(t: RaceTables) -> DataFrame:
@@ -76,14 +76,14 @@ def input_findings_summary(t: RaceTables) -> DataFrame:
     return validate_inputs(t).groupBy("race_id", "check_name").agg(F.count(F.lit(1)).alias("findings"))
 
 
-def ingest_race_workbooks(t: RaceTables, root: str, strict: bool = False) -> dict[str, str]:
+def ingest_race_workbooks(t: RaceTables, root: str, strict: bool = False) -> TableStore:
     """Read result sheets, prize matrices and filled forms of all races, resolve bibs,
     validate, then replace the stored stage results, prize schedule and prize
     placings together, once all are written.
 
     With strict, any validation finding stops the ingest before anything is
     written. Otherwise the findings are stored next to the tables and rows
-    that cannot be read are left out. Returns the folder of every stored table.
+    that cannot be read are left out. Returns the store that holds the tables.
     """
     findings = validate_inputs(t)
     if strict and findings.limit(1).count() > 0:
@@ -93,4 +93,6 @@ def ingest_race_workbooks(t: RaceTables, root: str, strict: bool = False) -> dic
     forms = sheets.parse_prize_forms(t.cells, t.races).drop("file", "sheet", "row")
     placings = roster.resolve_bibs(forms, roster.current_roster(t.riders, t.category_aliases))
     tables = {"input_findings": findings, "stage_results": parsed_results, "prize_schedule": schedule, "prize_placings": placings}
-    return replace_tables(tables, root, ["race_id"])
+    store = TableStore(t.spark, root)
+    store.replace(tables, ["race_id"])
+    return store

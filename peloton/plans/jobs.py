@@ -1,8 +1,8 @@
 """Runnable jobs: each takes a Spark session and the folder of the race tables.
 
 These are the entry points a scheduler calls. Each reads the Parquet tables
-of one folder and returns the lazy result DataFrame; jobs that store tables
-write below the session's shared folder (`spark.checkpoint.dir`).
+of one folder and returns the lazy result DataFrame; jobs that store tables or
+reports write below `root`, or else the session's shared folder (`spark.checkpoint.dir`).
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from peloton import schemas
 from peloton.plans import ingest, publish, reports, season, workbooks
 from peloton.plans.standings import RaceStandings
 from peloton.rules import Rules
-from peloton.session import work_path
+from peloton.session import job_path, work_path
 from peloton.sources import tables
 from peloton.streaming import live
 from peloton.tables import RaceTables
@@ -28,11 +28,11 @@ def _standings(spark: SparkSession, folder: str, rules: Rules = Rules()) -> Race
 
 # Current inputs -------------------------------------------------------------
 
-def merge_result_corrections(spark: SparkSession, folder: str) -> DataFrame:
+def merge_result_corrections(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Store the current result of every race, stage and bib as table `current_results`, replacing it, and return it."""
-    current = _standings(spark, folder).current_results
-    tables.replace_table(current, "current_results", work_path(spark, "tables"))
-    return tables.read_table(spark, "current_results")
+    store = tables.TableStore(spark, root or job_path(spark, "tables", folder))
+    store.replace({"current_results": _standings(spark, folder).current_results})
+    return store.read("current_results")
 
 
 def current_roster(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,14 +320,12 @@ def union_result_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 # Storage and publishing ----------------------------------------------------------------
 
-def replace_table(spark: SparkSession, folder: str) -> DataFrame:
+def replace_table(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Store the prize schedule twice as one table; the stored table holds one copy."""
-    root = work_path(spark, "tables")
-    schedule = RaceTables(spark, folder).prize_schedule
-    name = f"prize_schedule_{root.rsplit('-', 1)[1]}"
-    tables.replace_table(schedule, name, root)
-    tables.replace_table(schedule, name, root)
-    return tables.read_table(spark, name)
+    store = tables.TableStore(spark, root or job_path(spark, "tables", folder))
+    for _ in range(2):
+        store.replace({"prize_schedule": RaceTables(spark, folder).prize_schedule})
+    return store.read("prize_schedule")
 
 
 def read_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,40 +333,41 @@ def read_table(spark: SparkSession, folder: str) -> DataFrame:
                                      ["race_id", "bib", "team", "rider_class"])
 
 
-def export_prize_forms(spark: SparkSession, folder: str) -> DataFrame:
-    return publish.export_prize_forms(RaceTables(spark, folder).prize_schedule, work_path(spark, "prize-forms"))
+def export_prize_forms(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the blank forms of the prize schedule below root, replacing earlier ones of the same races and titles.
+
+    Without root, this and every other publishing job writes to its own folder
+    below the shared one, the same for every run over one folder of tables.
+    """
+    return publish.export_prize_forms(RaceTables(spark, folder).prize_schedule, root or job_path(spark, "prize-forms", folder))
 
 
-def prize_form_sheets(spark: SparkSession, folder: str) -> DataFrame:
+def prize_form_sheets(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write the blank forms of all offered prizes, one per race, stage and category, and return their cells."""
     t = RaceTables(spark, folder)
     columns = ["race_id", "stage", "category", "prize_type", "lap", "place"]
     parsed = sheets.parse_prize_schedule(t.cells, t.races, t.stages, t.category_aliases)
     schedule = t.prize_schedule.select(*columns).unionByName(parsed.select(*columns))
-    return publish.write_prize_forms(schedule, work_path(spark, "form-sheets"), ["race_id", "stage", "category"])
+    return publish.write_prize_forms(schedule, root or job_path(spark, "form-sheets", folder), ["race_id", "stage", "category"])
 
 
 def workbook_standings(spark: SparkSession, folder: str) -> DataFrame:
     return workbooks.workbook_standings(RaceTables(spark, folder))
 
 
-def publish_standings_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return publish.publish_standings_reports(_standings(spark, folder), work_path(spark, "standings-reports"))
+def publish_standings_reports(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return publish.publish_standings_reports(_standings(spark, folder), root or job_path(spark, "standings-reports", folder))
 
 
-def build_race_standings(spark: SparkSession, folder: str) -> DataFrame:
+def build_race_standings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Store all standings (team method overall) and return the stored individual standings."""
-    s = _standings(spark, folder)
-    stored = publish.build_race_standings(s, work_path(spark, "standings"))
-    columns = s.general_classification().columns
-    return tables.read_parquet_table(spark, stored["individual"]).select(
-        *[F.col(c).cast("bigint") if c == "race_id" else F.col(c) for c in columns]
-    )
+    store = publish.build_race_standings(_standings(spark, folder), root or job_path(spark, "standings", folder))
+    return store.read("individual_standings")
 
 
 def register_views(spark: SparkSession, folder: str) -> DataFrame:
     publish.register_views(_standings(spark, folder))
-    return publish.run_views_summary(spark)
+    return publish.summarise_views(spark)
 
 
 def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,14 +378,10 @@ def input_findings_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.input_findings_summary(RaceTables(spark, folder))
 
 
-def ingest_race_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_race_workbooks(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Ingest all workbooks into stored tables; returns the stored stage results."""
-    t = RaceTables(spark, folder)
-    stored = ingest.ingest_race_workbooks(t, work_path(spark, "ingest"))
-    columns = [c for c in t.stage_results.columns if c not in ("result_id", "received_at")]
-    return tables.read_parquet_table(spark, stored["stage_results"]).select(
-        *[F.col(c).cast("bigint") if c == "race_id" else F.col(c) for c in columns]
-    )
+    store = ingest.ingest_race_workbooks(RaceTables(spark, folder), root or job_path(spark, "ingest", folder))
+    return store.read("stage_results")
 
 
 def stage_points_by_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -412,12 +407,12 @@ def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
     return reports.changed_standings(first.general_classification(), s.general_classification())
 
 
-def publish_points_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return publish.publish_points_reports(_standings(spark, folder), work_path(spark, "points-reports"))
+def publish_points_reports(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return publish.publish_points_reports(_standings(spark, folder), root or job_path(spark, "points-reports", folder))
 
 
-def publish_team_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return publish.publish_team_reports(_standings(spark, folder), work_path(spark, "team-reports"))
+def publish_team_reports(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return publish.publish_team_reports(_standings(spark, folder), root or job_path(spark, "team-reports", folder))
 
 
 # Streams --------------------------------------------------------------------------------

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peloton.operators import sheets
 from peloton.plans.standings import RaceStandings
 from peloton.sources.reports import read_reports, titled, write_reports
-from peloton.sources.tables import replace_tables
+from peloton.sources.tables import TableStore
 
 REPORT_COLUMNS = ["title", "race_id", "category", "position", "bib", "last_name", "first_name", "time_text"]
 
 
+def _publish(rows: DataFrame, path: str, report: str, order: list[str]) -> DataFrame:
+    """Write one output per value of the column `report`, replacing earlier ones of the same value; returns what was written.
+
+    Outputs that earlier runs wrote for other values stay in place. Every row says which run wrote it.
+    """
+    run = uuid.uuid4().hex
+    write_reports(rows.withColumn("run", F.lit(run)), path, [report], order)
+    return read_reports(rows.sparkSession, path).where(F.col("run") == run)
+
+
 def standings_reports(gc: DataFrame) -> DataFrame:
     """Individual standings titled `<race_id>_<category>` for one output per title."""
     return titled(gc, ["race_id", "category"]).select(*REPORT_COLUMNS)
@@ -20,8 +32,7 @@ def standings_reports(gc: DataFrame) -> DataFrame:
 
 def publish_standings_reports(s: RaceStandings, path: str) -> DataFrame:
     """Write one output per race and category ordered by position; returns what was written."""
-    write_reports(standings_reports(s.general_classification()), path, ["title"], ["position"])
-    return read_reports(s.t.spark, path).select(*REPORT_COLUMNS)
+    return _publish(standings_reports(s.general_classification()), path, "title", ["position"]).select(*REPORT_COLUMNS)
 
 
 def _publish_groups(ranked: DataFrame, path: str, by: list[str], columns: list[str]) -> DataFrame:
@@ -30,8 +41,7 @@ def _publish_groups(ranked: DataFrame, path: str, by: list[str], columns: list[s
     Folders are named by the group's values as JSON, so groups whose titles are equal stay apart.
     """
     rows = titled(ranked, by).withColumn("report", F.to_json(F.struct(*by)))
-    write_reports(rows.select("report", *columns), path, ["report"], ["position"])
-    return read_reports(ranked.sparkSession, path).select(*columns)
+    return _publish(rows.select("report", *columns), path, "report", ["position"]).select(*columns)
 
 
 def publish_points_reports(s: RaceStandings, path: str) -> DataFrame:
@@ -49,8 +59,7 @@ def publish_team_reports(s: RaceStandings, path: str) -> DataFrame:
 def write_prize_forms(schedule: DataFrame, path: str, by: list[str]) -> DataFrame:
     """Write one blank form per group of `by`, in the layout that officials fill in; returns the written cells."""
     cells = sheets.form_cells(schedule, by)
-    write_reports(cells.withColumn("form", F.to_json(F.struct(*by))), path, ["form"], ["row", "col"])
-    return read_reports(schedule.sparkSession, path).select(*cells.columns)
+    return _publish(cells.withColumn("form", F.to_json(F.struct(*by))), path, "form", ["row", "col"]).select(*cells.columns)
 
 
 def export_prize_forms(schedule: DataFrame, path: str) -> DataFrame:
@@ -58,20 +67,22 @@ def export_prize_forms(schedule: DataFrame, path: str) -> DataFrame:
     return sheets.form_lines(write_prize_forms(schedule, path, ["race_id", "title"]), ["race_id", "title"])
 
 
-def build_race_standings(s: RaceStandings, root: str) -> dict[str, str]:
-    """Store individual, points and team standings (team method from the rules) as tables."""
-    stored = replace_tables({f"{name}_standings": df for name, df in s.standings().items()}, root, ["race_id"])
-    return {name.removesuffix("_standings"): folder for name, folder in stored.items()}
+def build_race_standings(s: RaceStandings, root: str) -> TableStore:
+    """Store individual, points and team standings (team method from the rules), switched together."""
+    store = TableStore(s.t.spark, root)
+    store.replace({f"{name}_standings": df for name, df in s.standings().items()}, ["race_id"])
+    return store
 
 
-VIEW_NAMES = [
-    "current_results", "current_roster", "awards", "stage_bonuses", "rider_bonuses", "stage_benchmarks",
-    "lap_adjusted_times", "stage_net_times", "overall_times", "overall_net_times", "overall_net_times_with_team",
-]
+#: Names of the derived views start with this.
+VIEW_PREFIX = "derived_"
 
 
-def register_views(s: RaceStandings) -> list[str]:
-    """Expose the derived tables under stable names for ad-hoc SQL; returns the names."""
+def register_views(s: RaceStandings, prefix: str = VIEW_PREFIX) -> list[str]:
+    """Expose the derived tables under stable names for ad-hoc SQL; returns the names.
+
+    All names start with the prefix, so the views hide no table of the session.
+    """
     frames = {
         "current_results": s.current_results,
         "current_roster": s.current_roster,
@@ -85,17 +96,13 @@ def register_views(s: RaceStandings) -> list[str]:
         "overall_net_times": s.overall_net_times,
         "overall_net_times_with_team": s.with_team,
     }
-    for name in VIEW_NAMES:
-        frames[name].createOrReplaceTempView(name)
-    return VIEW_NAMES
+    for name, df in frames.items():
+        df.createOrReplaceTempView(prefix + name)
+    return [prefix + name for name in frames]
 
 
-def views_summary_sql() -> str:
+def summarise_views(spark: SparkSession, prefix: str = VIEW_PREFIX) -> DataFrame:
     """An ad-hoc query over the registered views: riders, bonuses and best time per race and category."""
-    return """
-SELECT n.race_id, n.category, count(*) AS riders, sum(n.bonus_us) AS bonus_us, min(n.net_us) AS best_net_us
-FROM overall_net_times n GROUP BY n.race_id, n.category"""
-
-
-def run_views_summary(spark: SparkSession) -> DataFrame:
-    return spark.sql(views_summary_sql())
+    return spark.sql(f"""
+SELECT race_id, category, count(*) AS riders, sum(bonus_us) AS bonus_us, min(net_us) AS best_net_us
+FROM {prefix}overall_net_times GROUP BY race_id, category""")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import sys
 import tempfile
 import uuid
@@ -35,6 +36,15 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/peloton/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_path(spark: SparkSession, name: str, folder: str) -> str:
+    """The folder below the shared one where a job keeps what it publishes from one folder of tables.
+
+    It is the same for every run, so that a run replaces what earlier ones published.
+    """
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{shared.rstrip('/')}/peloton/{name}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions to Python workers by value.
 
@@ -47,6 +57,31 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+#: Folders that this run has written. Nothing else is ever removed.
+_made: set[str] = set()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any file system that Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
+def written(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write df as Parquet to a folder that does not exist yet, and note the folder as made by this run."""
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+    _made.add(path)
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder if this run wrote it; leave any other alone."""
+    if path in _made:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        _made.discard(path)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result below the shared folder and return it as read from there.
 
@@ -54,5 +89,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     of what came before it, and Spark knows its true size.
     """
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    written(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate results of one computation, removed when its block ends.
+
+    Use `keep` for what the result still reads, and `store` for everything else.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        for path in self.paths:
+            remove_made(self.spark, path)
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate result that is needed only inside the block."""
+        path = work_path(self.spark, name)
+        written(df, path)
+        self.paths.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    keep = staticmethod(stored)

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from peloton.operators import results
 from peloton.plans.standings import RaceStandings
 from peloton.schemas import RAW_PLACINGS, STAGE_RESULTS
+from peloton.session import path_exists
 from peloton.tables import RaceTables, RacesSubset
 
 STAGE_POSITIONS = ("race_id long, stage string, category string, position int, bib long, last_name string, "
@@ -53,17 +54,10 @@ def stream_table(spark: SparkSession, path: str, schema, max_files: int | None =
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_partitioned(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """A live table with its declared columns, empty before the first write."""
     empty = spark.createDataFrame([], schema)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return empty
     stored = spark.read.schema(T.StructType([*empty.schema.fields, T.StructField("race_part", T.IntegerType())]))
     return stored.parquet(path).where("race_id is not null").select(*empty.columns, "race_part")

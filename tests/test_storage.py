@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from peloton import session
 from peloton.operators.results import merge_result_corrections
 from peloton.plans import jobs
 from peloton.schemas import STAGE_RESULTS, TABLES
 from peloton.sources.reports import read_reports, write_reports
-from peloton.sources.tables import read_table, replace_table
+from peloton.sources.tables import TableStore
 from peloton.streaming import live
 from peloton.tables import RaceTables
 
@@ -21,24 +22,81 @@ def _rows_equal(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def _folder():
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
 def test_replace_table_is_whole_and_idempotent(spark, sf001):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = TableStore(spark, _folder())
     schedule = RaceTables(spark, sf001).prize_schedule
-    replace_table(schedule.limit(5), "schedule_test", root)
-    replace_table(schedule, "schedule_test", root)
-    replace_table(schedule, "schedule_test", root)
-    assert _rows_equal(read_table(spark, "schedule_test"), schedule)
-    assert read_table(spark, "schedule_test", ["race_id", "lap"]).columns == ["race_id", "lap"]
+    for content in (schedule.limit(5), schedule, schedule):
+        store.replace({"schedule": content})
+    assert _rows_equal(store.read("schedule"), schedule)
+    assert store.read("schedule", ["race_id", "lap"]).columns == ["race_id", "lap"]
+    with pytest.raises(ValueError, match="no table"):
+        store.read("other")
 
 
 def test_replacing_a_partitioned_table_leaves_no_old_race(spark):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = TableStore(spark, _folder())
     df = spark.createDataFrame([(1, "2026", 5), (2, "b", 6)], "race_id long, stage string, n int")
-    replace_table(df, "partitioned_test", root, ["race_id", "stage"])
-    replace_table(df.where("race_id = 1"), "partitioned_test", root, ["race_id", "stage"])
-    stored = read_table(spark, "partitioned_test")
-    assert stored.dtypes == df.dtypes
-    assert [tuple(r) for r in stored.collect()] == [(1, "2026", 5)]
+    store.replace({"t": df}, ["race_id", "stage"])
+    store.replace({"t": df.where("race_id = 1")}, ["race_id", "stage"])
+    assert store.read("t").dtypes == df.dtypes
+    assert [tuple(r) for r in store.read("t").collect()] == [(1, "2026", 5)]
+
+
+def test_a_stop_between_two_tables_leaves_readers_on_the_old_set(spark):
+    store = TableStore(spark, _folder())
+    rows = spark.createDataFrame([(1,)], "n int")
+    store.replace({"a": rows, "b": rows})
+    fails = rows.select(F.raise_error(F.lit("stopped")).cast("int").alias("n"))
+    with pytest.raises(Exception, match="stopped"):
+        store.replace({"a": rows.withColumn("n", F.lit(2)), "b": fails})
+    assert [store.read(t).first().n for t in "ab"] == [1, 1]
+    store.replace({"a": rows.withColumn("n", F.lit(3))})
+    assert [store.read(t).first().n for t in "ab"] == [3, 1]
+
+
+def test_old_versions_go_only_if_this_run_wrote_them(spark):
+    store = TableStore(spark, _folder())
+    first = None
+    for n in range(4):
+        store.replace({"t": spark.range(n + 1)}, keep=4)
+        first = first or store.read("t")
+    assert first.count() == 1
+    session._made.difference_update(store.outdated(3))  # as if another run had written the oldest
+    store.replace({"t": spark.range(9)})
+    left = {f"{store.root}/t/{v}" for v in os.listdir(f"{store.root}/t")}
+    assert len(left) == 3 and set(store.outdated()) & left == set(store.outdated(4))
+    assert first.count() == 1 and store.read("t").count() == 9
+
+
+def test_views_and_stored_tables_do_not_hide_each_other(spark, sf001, sf0001):
+    want = jobs.merge_result_corrections(spark, sf001).count()
+    jobs.register_views(spark, sf0001)
+    assert jobs.merge_result_corrections(spark, sf001).count() == want
+    assert spark.table("derived_current_results").count() < want
+
+
+@pytest.mark.parametrize("job,by", [
+    ("publish_standings_reports", ["race_id", "category"]), ("publish_team_reports", ["race_id", "category"]),
+    ("publish_points_reports", ["race_id", "category", "prize_type"]),
+])
+def test_a_second_run_replaces_the_reports_of_the_first(spark, sf0001, job, by):
+    root = _folder()
+    first = getattr(jobs, job)(spark, sf0001, root).collect()
+    second = getattr(jobs, job)(spark, sf0001, root).collect()
+    assert sorted(map(str, first)) == sorted(map(str, second))
+    files = [os.path.join(d, f) for d, _, found in os.walk(root) for f in found if f.endswith(".parquet")]
+    groups = {}
+    for file in sorted(files):
+        for row in pq.ParquetFile(file).read().to_pylist():
+            groups.setdefault(os.path.dirname(file), []).append(row)
+    assert sum(map(len, groups.values())) == len(first)
+    for rows in groups.values():
+        assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
+    assert len(groups) == len({tuple(r[c] for c in by) for r in first})
 
 
 def test_reports_one_output_per_title(spark):

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peloton.llm import exact_dedup, near_dedup, neighbours, packing, personal_data, pieces, quality, repeats, token_files, toxicity
+from peloton.llm import (
+    exact_dedup, fill_in_middle, main_text, near_dedup, neighbours, packing, personal_data, pieces, quality, repeats, token_files, toxicity, whitening,
+)
 from peloton.llm.tokens import tokenizer_file
 from peloton.session import work_path
 
@@ -80,3 +82,31 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces with their places in sequences of 2048 tokens."""
     return packing.pack(_table(spark, folder, "documents"), tokenizer_file(), size=2048)
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, as digests of the new text and of the text put together again."""
+    cut = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's first 32 whitened components, with the share of variance that each explains."""
+    vectors = whitening.fixed_point(_table(spark, folder, "embeddings"))
+    model = whitening.fit(vectors, k=32)
+    error = whitening.identity_error(vectors, model) if model else None
+    explained = F.array(*(F.lit(float(e)) for e in (model.explained if model else []))).cast("array<double>")
+    each = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return each.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else None).cast("long").alias("n"), "deviation",
+        "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(error).cast("double").alias("identity_error"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    texts = main_text.extract_text(_table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peloton.operators.components import connected_components
@@ -167,8 +167,8 @@ class NearDuplicates:
 
         return docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles array<long>")
 
-    def tables(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Table keys that at least two documents share (key, doc_id, members), and each document's half keys by side.
+    def tables(self, sets: DataFrame) -> DataFrame:
+        """Table keys that at least two documents share: key, doc_id, members.
 
         Most half keys belong to one document alone; they cannot be part of a
         shared table key and are dropped before the pairs are formed.
@@ -184,7 +184,7 @@ class NearDuplicates:
         keys = sides.select("doc_id", F.explode("first").alias("one"), "second").select("doc_id", "one", F.explode("second").alias("two"))
         keys = stored(keys.select(F.xxhash64("one", "two").alias("key"), "doc_id"), "table-keys")
         shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-        return keys.join(shared, "key"), sides
+        return keys.join(shared, "key")
 
     def confirmed(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs (a, b) whose full shingle sets are similar enough."""
@@ -201,13 +201,12 @@ class NearDuplicates:
 
         Documents with equal sets stand behind one of them. In every table
         bucket the most central member is compared with all others; where that
-        leaves a bucket in several components, the members outside its largest
-        one are compared with everything they are not yet linked to, except
-        where shingles that no other candidate has rule a link out.
+        leaves a bucket in several components, members are compared that deviate
+        alike from what is usual there, which finds every link that is left.
 
         Null and empty texts have no shingles and are linked with nothing. Rows
-        repeated with one doc_id are returned each, with the same values. An
-        empty table gives an empty result. Columns other than doc_id and text
+        repeated with one doc_id are returned each, with the same values. A row
+        without a doc_id is linked with nothing. An empty table gives an empty result. Columns other than doc_id and text
         are not read.
 
         Returns per row: doc_id, n_shingles, component_id (the smallest doc_id
@@ -216,8 +215,7 @@ class NearDuplicates:
         sketches = stored(self.sketches(docs), "sketches")
         groups = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
         alone = sketches.join(groups.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        buckets, sides = self.tables(alone)
-        buckets = stored(buckets, "buckets")
+        buckets = stored(self.tables(alone), "buckets")
 
         central = buckets.groupBy("doc_id").agg(F.sum("members").alias("weight"))
         candidates = docs.select("doc_id", "text").join(central, "doc_id", "left_semi")
@@ -229,48 +227,73 @@ class NearDuplicates:
         stars = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         links = stored(self.confirmed(stars, sets), "confirmed-links")
 
-        rest = self._unresolved(members, sets, sides, connected_components(links, "a", "b"))
+        rest = self._unresolved(members, sets, connected_components(links, "a", "b"))
         links = links.unionAll(stored(self.confirmed(rest, sets), "confirmed-links"))
         components = connected_components(links, "a", "b").select(F.col("node").alias("stand_in"), "component")
         result = sketches.join(groups.withColumnRenamed("doc_id", "stand_in"), "digest", "left").join(components, "stand_in", "left")
         component = F.coalesce("component", "stand_in", "doc_id")
         return result.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
-    def _unresolved(self, members: DataFrame, sets: DataFrame, sides: DataFrame, components: DataFrame) -> DataFrame:
-        """Pairs (a, b) that share a bucket, lie in different components, have not been compared and may be similar.
-
-        Of all the buckets that a pair shares, only the one of its smallest
-        common half keys forms it.
+    def _unresolved(self, members: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+        """Pairs (a, b) that may be similar although they lie in different components and one bucket.
+
+        Buckets with one main component form a neighbourhood. Its usual text is the
+        set of shingles that most of its members have, and a member is described by
+        its deviations: shingles that only one of the two sets has. Two sets x and y
+        with deviations X and Y differ in |X| + |Y| - 2 |X & Y| shingles, and are
+        similar if that is at most a fixed share of |x| + |y| (one ninth for 80 %).
+        So members near the usual text are all similar to the most usual one, and
+        any other member can only be similar to one with which it shares many
+        deviations. The rarest deviations find those: copies of one text that were
+        changed in different places meet nowhere, however many they are.
         """
         named = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "key", "doc_id", "pivot", F.coalesce("component", "doc_id").alias("component")
+            "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
         )
         parts = named.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
         split = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("all"))
-        # The pivot has been compared with everyone, so two members and a pivot in one component leave nothing to do.
-        split = split.where("top.n < all and all > 2").select("key", F.col("top.component").alias("largest"))
-        open_ = stored(named.join(split, "key").where("doc_id <> pivot"), "open-buckets")
-
-        shingles = sets.join(open_.select("doc_id").distinct(), "doc_id", "left_semi")
-        own = shingles.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n"))
-        own = own.where("n = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
-        sizes = shingles.select("doc_id", F.size("shingles").alias("size")).join(own, "doc_id", "left")
-        sized = open_.join(sizes.select("doc_id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared")), "doc_id")
-
-        # Even with all its shared shingles in common, a document may be too far from any other of its size.
-        can_link = self._similar(F.col("shared"), F.col("size"), F.col("shared"))
-        sized = sized.where(can_link)
-        outside = sized.where("component <> largest").select("key").distinct()
-        sized = stored(sized.join(outside, "key").join(sides, "doc_id"), "open-buckets")
-        columns = ("doc_id", "component", "size", "shared", "first", "second")
-        left = sized.where("component <> largest").select("key", *(F.col(c).alias(f"{c}_a") for c in columns))
-        right = sized.select("key", "largest", *(F.col(c).alias(f"{c}_b") for c in columns))
-        most = F.least("shared_a", "shared_b")
-        once = (F.col("component_b") == F.col("largest")) | (F.col("doc_id_a") < F.col("doc_id_b"))
-        common = (F.array_min(F.array_intersect(f"{side}_a", f"{side}_b")) for side in ("first", "second"))
-        may_link = (F.col("component_a") != F.col("component_b")) & once & self._similar(most, F.col("size_a"), F.col("size_b"))
-        pairs = left.join(right, "key").where(may_link & (F.xxhash64(*common) == F.col("key")))
-        return pairs.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
+        # The pivot has been compared with everyone, so two members in two components leave nothing to do.
+        split = split.where("top.n < all and all > 2").select("key", F.col("top.component").alias("hood"))
+        hoods = stored(named.join(split, "key").select("hood", "doc_id", "component").distinct(), "neighbourhoods")
+
+        texts = hoods.join(sets, "doc_id")
+        sizes = hoods.groupBy("hood").agg(F.count(F.lit(1)).alias("members"))
+        shingles = texts.select("hood", F.explode("shingles").alias("shingle")).groupBy("hood", "shingle").agg(F.count(F.lit(1)).alias("n"))
+        usual = shingles.join(sizes, "hood").where("2 * n > members").groupBy("hood").agg(F.collect_list("shingle").alias("usual"))
+        usual_set = F.coalesce("usual", F.array().cast("array<long>"))
+        away = F.concat(F.array_except("shingles", usual_set), F.array_except(usual_set, "shingles"))
+        # Two members can be similar only if twice their common deviations make up for what their excesses add up to.
+        unit, share = 100 + self.percent, 100 - self.percent
+        excess = unit * F.size("away").cast("long") - share * F.size("shingles")
+        described = texts.join(usual, "hood", "left").withColumn("away", away).select("hood", "doc_id", "component", "away", excess.alias("excess"))
+        described = stored(described, "deviations")
+
+        centres = described.groupBy("hood").agg(F.min(F.struct("excess", "doc_id", "component")).alias("centre"))
+        placed = described.join(centres, "hood").withColumn("far", F.col("excess") + F.col("centre.excess") > 0)
+        near = placed.where("not far and doc_id <> centre.doc_id and component <> centre.component").select(
+            F.col("centre.doc_id").alias("a"), F.col("doc_id").alias("b")
+        )
+        nearest_far = placed.where("far").groupBy("hood").agg(F.min("excess").alias("least_far"))
+
+        def rarest(partner: str) -> Column:
+            """How many of the rarest deviations hold one that any similar partner of at least this excess shares."""
+            common = F.greatest(F.ceil((F.col("excess") + F.col(partner)) / (2 * unit)), F.lit(1))
+            return F.size("away") - common + 1
+
+        wanted = placed.withColumn("least", F.col("centre.excess")).join(nearest_far, "hood").select(
+            "hood", "doc_id", "component", "far", rarest("least_far").alias("few"), F.when(F.col("far"), rarest("least")).alias("many"),
+            F.explode("away").alias("shingle"),
+        )
+        counts = wanted.groupBy("hood", "shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        order = Window.partitionBy("hood", "doc_id").orderBy("n", "shingle")
+        ranked = wanted.join(counts, ["hood", "shingle"], "left").withColumn("n", F.coalesce("n", F.lit(1))).withColumn("rank", F.row_number().over(order))
+        ranked = stored(ranked.where("n > 1 and rank <= coalesce(many, few)").drop("n"), "rare-deviations")
+        one = ranked.where("far").select("hood", "shingle", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "few", "rank")))
+        two = ranked.where("rank <= few").select("hood", "shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "far")))
+        once = ~F.col("far_b") | ((F.col("rank_a") <= F.col("few_a")) & (F.col("doc_id_a") < F.col("doc_id_b")))
+        pairs = one.join(two, ["hood", "shingle"]).where(once & (F.col("component_a") != F.col("component_b")))
+        both = pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).unionAll(near)
+        return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDuplicates | None = None) -> DataFrame:

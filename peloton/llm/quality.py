@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,8 +86,6 @@ def score_quality(docs: DataFrame, model: CompressionClassifier, threshold: floa
     """
 
     def score(batches: Iterable) -> Iterator:
-        import pyarrow as pa
-
         for batch in batches:
             scores = model.scores([t or "" for t in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
@@ -96,13 +95,13 @@ def score_quality(docs: DataFrame, model: CompressionClassifier, threshold: floa
 
 
 def keep_good(docs: DataFrame, model: CompressionClassifier, threshold: float = 0.7) -> DataFrame:
-    """The documents whose whole text scores at least `threshold`, with all their columns, in one pass."""
+    """The documents whose whole text scores at least `threshold`, with all their columns.
 
-    def keep(batches: Iterable) -> Iterator:
-        import pyarrow as pa
+    Only the texts go through Python, and only one truth value each comes back. Null
+    and empty texts are judged like any other, and repeated rows one by one.
+    """
 
-        for batch in batches:
-            texts = [t or "" for t in batch.column(batch.schema.get_field_index("text")).to_pylist()]
-            yield batch.filter(pa.array(model.scores(texts) >= threshold))
+    def good(texts: pa.Array) -> pa.Array:
+        return pa.array(model.scores([t or "" for t in texts.to_pylist()]) >= threshold)
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(F.arrow_udf(good, "boolean")("text"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from peloton.functions.durations import duration_text
 from peloton.operators import identity, prizes, results, roster, sheets
 from peloton import schemas
-from peloton.plans import ingest, publish, reports, season, workbooks
+from peloton.plans import audits, ingest, publish, reports, season, workbooks
 from peloton.plans.standings import RaceStandings
 from peloton.rules import Rules
 from peloton.session import job_path, work_path
@@ -407,6 +407,27 @@ def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
     return reports.changed_standings(first.general_classification(), s.general_classification())
 
 
+def correction_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What every later delivery of a result changed, and whether the timing system or a person sent it."""
+    t = RaceTables(spark, folder)
+    return audits.correction_audit(t.stage_results, t.delivery_sources)
+
+
+def printed_place_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Results whose printed place contradicts laps and times, to mend lists before they are published."""
+    return audits.printed_place_conflicts(_standings(spark, folder).current_results)
+
+
+def leaders_after_each_stage(spark: SparkSession, folder: str) -> DataFrame:
+    return _standings(spark, folder).leaders_after_each_stage()
+
+
+def roster_gap_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Who is probably riding under bibs that have results but no roster entry."""
+    s = _standings(spark, folder)
+    return audits.roster_gap_candidates(s.current_results, s.current_roster, s.t.riders, identity.connected_persons(s.t.riders))
+
+
 def publish_points_reports(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     return publish.publish_points_reports(_standings(spark, folder), root or job_path(spark, "points-reports", folder))
 

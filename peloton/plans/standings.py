@@ -219,26 +219,66 @@ class RaceStandings:
             return self.team_classification_overall(with_laps)
         return self.team_classification_daily(with_laps)
 
-    def standings_after_each_stage(self) -> DataFrame:
-        """Virtual overall standings after every listed stage, from cumulative net times.
+    @cached_property
+    def _listed_stages(self) -> DataFrame:
+        return self.t.stages.select("race_id", "stage", "stage_no").dropDuplicates(["race_id", "stage"])
 
-        A rider's running total stands until the stage of their next result.
+    def _running_totals(self, rows: DataFrame, value: str, by: list[str]) -> DataFrame:
+        """Totals of a value after every listed stage, per race and the columns of `by`, which name a rider.
+
+        Returns race_id, those of `by`, stage_no, total, rows_counted and the category of
+        the first row. A total stands until the stage of the rider's next row.
         """
-        stages = self.t.stages.select("race_id", "stage", "stage_no").dropDuplicates(["race_id", "stage"])
+        stages = self._listed_stages
         listed = stages.groupBy("race_id").agg(F.collect_set("stage_no").alias("_listed"))
-        rider = Window.partitionBy("race_id", "bib").orderBy("_from", "category")
+        rider = Window.partitionBy("race_id", *by).orderBy("_from", "category")
         so_far = rider.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        running = self.stage_net_times.join(stages.withColumnRenamed("stage_no", "_from"), ["race_id", "stage"]).select(
-            "race_id", "bib", "_from", F.lead("_from").over(rider).alias("_next"),
-            F.sum("net_us").over(so_far).alias("time_us"),
-            F.count(F.lit(1)).over(so_far).cast("int").alias("stages_counted"),
-            F.first("category").over(so_far).alias("category"),
+        running = rows.join(stages.withColumnRenamed("stage_no", "_from"), ["race_id", "stage"]).select(
+            "race_id", *by, "_from", F.lead("_from").over(rider).alias("_next"),
+            F.sum(value).over(so_far).alias("total"), F.count(F.lit(1)).over(so_far).cast("int").alias("rows_counted"),
+            F.first("category").over(so_far).alias("first_category"),
         )
         holds = F.filter("_listed", lambda no: (no >= F.col("_from")) & (F.col("_next").isNull() | (no < F.col("_next"))))
-        totals = running.join(listed, "race_id").withColumn("stage_no", F.explode(holds)).drop("_from", "_next", "_listed")
-        ranked = assign_positions(totals, ["race_id", "stage_no", "category"], [("time_us", True), ("bib", True)])
+        return running.join(listed, "race_id").withColumn("stage_no", F.explode(holds)).drop("_from", "_next", "_listed")
+
+    @cached_property
+    def _times_after_each_stage(self) -> DataFrame:
+        totals = self._running_totals(self.stage_net_times, "net_us", ["bib"])
+        names = {"total": "time_us", "rows_counted": "stages_counted", "first_category": "category"}
+        return totals.withColumnsRenamed(names)
+
+    def standings_after_each_stage(self) -> DataFrame:
+        """Virtual overall standings after every listed stage, from cumulative net times."""
+        order = [("time_us", True), ("bib", True)]
+        ranked = assign_positions(self._times_after_each_stage, ["race_id", "stage_no", "category"], order)
         return ranked.select("race_id", "stage_no", "category", "position", "bib", "time_us", "stages_counted")
 
+    def leaders_after_each_stage(self) -> DataFrame:
+        """Who wears each leader's jersey after every stage: the least time of a category, and the most points of a prize type.
+
+        Ties go to the lowest bib. `stages_led` counts the stages so far after which
+        the rider led the same standings.
+        """
+        fastest = F.min(F.struct("time_us", "bib")).alias("top")
+        by_time = self._times_after_each_stage.groupBy("race_id", "stage_no", "category").agg(fastest).select(
+            "race_id", "stage_no", "category", F.lit("time").alias("kind"), F.lit(None).cast("string").alias("prize_type"),
+            "top.bib", "top.time_us", F.lit(None).cast("bigint").alias("points"),
+        )
+        points = self._running_totals(self.awards(), "credit", ["category", "prize_type", "bib"])
+        most = F.min(F.struct((-F.col("total")).alias("below"), "bib")).alias("top")
+        by_points = points.groupBy("race_id", "stage_no", "category", "prize_type").agg(most).select(
+            "race_id", "stage_no", "category", F.lit("points").alias("kind"), "prize_type",
+            "top.bib", F.lit(None).cast("bigint").alias("time_us"), (-F.col("top.below")).alias("points"),
+        )
+        names = self.current_roster.select("race_id", "bib", "first_name", "last_name")
+        leaders = by_time.unionByName(by_points).join(self._listed_stages, ["race_id", "stage_no"]).join(names, ["race_id", "bib"], "left")
+        same = Window.partitionBy("race_id", "category", "kind", "prize_type", "bib").orderBy("stage_no")
+        led = F.count(F.lit(1)).over(same.rangeBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
+        return leaders.select(
+            "race_id", "stage", "stage_no", "category", "kind", "prize_type", "bib", "first_name", "last_name",
+            "time_us", "points", led.alias("stages_led"),
+        )
+
     def standings(self) -> dict[str, DataFrame]:
         """Individual, points and team standings by the configured rules."""
         return {

@@ -31,6 +31,8 @@ STAGE_RESULTS = _struct(
     ("status", _S), ("received_at", _TS),
 )
 
+DELIVERY_SOURCES = _struct(("result_id", _L), ("source", _S))
+
 PRIZE_SCHEDULE = _struct(
     ("race_id", _L), ("stage", _S), ("category", _S), ("prize_type", _S), ("lap", _I),
     ("place", _I), ("credit", _L), ("unit", _S),
@@ -54,6 +56,7 @@ TABLES = {
     "stages": STAGES,
     "riders": RIDERS,
     "stage_results": STAGE_RESULTS,
+    "delivery_sources": DELIVERY_SOURCES,
     "prize_schedule": PRIZE_SCHEDULE,
     "raw_placings": RAW_PLACINGS,
     "cells": CELLS,

@@ -40,6 +40,10 @@ class RaceTables:
     def stage_results(self) -> DataFrame:
         return self._read("stage_results")
 
+    @cached_property
+    def delivery_sources(self) -> DataFrame:
+        return self._read("delivery_sources")
+
     @cached_property
     def prize_schedule(self) -> DataFrame:
         return self._read("prize_schedule")

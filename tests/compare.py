@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["races", "stages", "riders", "stage_results", "prize_schedule", "raw_placings", "cells",
+TABLES = ["races", "stages", "riders", "stage_results", "delivery_sources", "prize_schedule", "raw_placings", "cells",
           "team_sizes", "category_aliases"]
 
 
@@ -32,6 +32,8 @@ def _norm(v):
         return v
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item())
+    if isinstance(v, list):
+        return ",".join(map(str, v))
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):

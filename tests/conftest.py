@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = ["races", "stages", "riders", "stage_results", "prize_schedule", "raw_placings", "cells",
+TABLES = ["races", "stages", "riders", "stage_results", "delivery_sources", "prize_schedule", "raw_placings", "cells",
           "team_sizes", "category_aliases"]
 
 

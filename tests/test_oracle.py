@@ -4,12 +4,11 @@ import pytest
 
 from compare import assert_same, duck
 from peloton.operators import sheets_sql
-from peloton.plans import jobs, standings_sql
+from peloton.plans import audits_sql, jobs, standings_sql
 
-NAMES = sorted(
-    [(n[:-4].lower(), standings_sql) for n in dir(standings_sql) if n.endswith("_SQL")]
-    + [(n[:-4].lower(), sheets_sql) for n in dir(sheets_sql) if n.endswith("_SQL")]
-)
+MODULES = (standings_sql, sheets_sql, audits_sql)
+# A module's own statements are the constants that it does not take from another one.
+NAMES = sorted({n[:-4].lower(): m for m in reversed(MODULES) for n in dir(m) if n.endswith("_SQL")}.items())
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +23,7 @@ def test_matches_expected_sql(spark, sf001, con, name, module):
 
 ODD = ["merge_result_corrections", "current_roster", "general_classification", "points_classification",
        "team_classification_daily", "parse_stage_results", "parse_prize_schedule", "parse_prize_forms",
-       "resolve_bibs", "stage_positions"]
+       "resolve_bibs", "stage_positions", "correction_audit", "printed_place_conflicts", "leaders_after_each_stage"]
 
 
 @pytest.mark.parametrize("name", ODD)
@@ -33,5 +32,4 @@ def test_odd_tables(spark, name):
     from conftest import data_root
 
     folder = f"{data_root()}/odd"
-    sql = getattr(standings_sql, name.upper() + "_SQL", None) or getattr(sheets_sql, name.upper() + "_SQL")
-    assert_same(getattr(jobs, name)(spark, folder), duck(folder), sql)
+    assert_same(getattr(jobs, name)(spark, folder), duck(folder), getattr(dict(NAMES)[name], name.upper() + "_SQL"))

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peloton.llm.names import free_name
+
 
 def identical_texts(docs: DataFrame, content_hash: Callable[[Column], Column] = F.md5) -> DataFrame:
     """Group documents by text; of equal texts the row with the largest doc_id stays.
@@ -42,8 +44,9 @@ def drop_identical_texts(docs: DataFrame) -> DataFrame:
     only if no copy has one. A null text equals empty texts.
     """
     text = F.coalesce("text", F.lit(""))
-    others = F.struct(F.col("text").isNull().alias("_no_text"), *(F.col(c) for c in docs.columns if c != "text"))
+    no_text = free_name(docs, "_no_text")
+    others = F.struct(F.col("text").isNull().alias(no_text), *(F.col(c) for c in docs.columns if c != "text"))
     # The order is a struct because rows whose order is null would be passed over.
     groups = docs.groupBy(F.md5(text).alias("_hash"), text.alias("_text")).agg(F.max_by(others, F.struct("doc_id")).alias("_row"))
-    own_text = F.when(~F.col("_row._no_text"), F.col("_text")).alias("text")
-    return groups.select(*(own_text if c == "text" else F.col(f"_row.{c}") for c in docs.columns))
+    own_text = F.when(~F.col("_row")[no_text], F.col("_text")).alias("text")
+    return groups.select(*(own_text if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns))

@@ -11,6 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peloton.llm.names import free_name
+
 #: Kinds in the order in which spans with the same start are listed. Possessive repetition and the conditions
 #: on what stands before a match only save work: the matches are the leftmost ones of the plain patterns.
 PATTERNS = {
@@ -182,19 +184,20 @@ def secret_spans(text: Column, model: list[dict[int, float]]) -> Column:
     return F.filter(located(text, "secret", CANDIDATE), lambda s: odds(s) > 0)
 
 
-def find_personal_data(docs: DataFrame, model: list[dict[int, float]] | None = None) -> DataFrame:
-    """Add columns `_known` (spans of the fixed patterns) and `_spans` (these and secrets) to the documents.
+def find_personal_data(docs: DataFrame, model: list[dict[int, float]] | None = None, known: str = "_known", spans: str = "_spans") -> DataFrame:
+    """Add two columns to the documents: `known`, the spans of the fixed patterns, and `spans`, these and secrets.
 
-    Secrets never replace a known span; one that touches a known span is left
-    out. A null text counts as empty, an empty table gives an empty result, and
-    repeated rows are searched one by one.
+    Columns of these names are replaced, and all others stay. Secrets never
+    replace a known span; one that touches a known span is left out. A null text
+    counts as empty, an empty table gives an empty result, and repeated rows are
+    searched one by one.
     """
     model = fit_secrets(docs) if model is None else model
-    text = F.coalesce("text", F.lit(""))
-    found = docs.withColumn("_known", known_spans(text)).withColumn("_secrets", secret_spans(text, model))
-    apart = F.filter("_secrets", lambda s: ~F.exists("_known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    both = F.array_sort(F.concat("_known", apart), lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(0))
-    return found.withColumn("_spans", F.when(F.size(apart) == 0, F.col("_known")).otherwise(both)).drop("_secrets")
+    text, secrets = F.coalesce("text", F.lit("")), free_name(docs, "_secrets")
+    found = docs.withColumn(known, known_spans(text)).withColumn(secrets, secret_spans(text, model))
+    apart = F.filter(secrets, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    both = F.array_sort(F.concat(known, apart), lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(0))
+    return found.withColumn(spans, F.when(F.size(apart) == 0, F.col(known)).otherwise(both)).drop(secrets)
 
 
 def count_of(spans: str, kind: str) -> Column:
@@ -221,7 +224,8 @@ def mask_personal_data(docs: DataFrame, model: list[dict[int, float]] | None = N
             F.when(inside, done["text"]).otherwise(text).alias("text"),
         )
 
+    known, spans = free_name(docs, "_known"), free_name(docs, "_spans")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    rest = F.aggregate("_spans", start, mask, lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    found = find_personal_data(docs, model)
-    return found.withColumn("text", F.when(F.size("_spans") > 0, rest).otherwise(F.col("text"))).select(*docs.columns)
+    rest = F.aggregate(spans, start, mask, lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
+    found = find_personal_data(docs, model, known, spans)
+    return found.withColumn("text", F.when(F.size(spans) > 0, rest).otherwise(F.col("text"))).select(*docs.columns)

@@ -168,7 +168,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     Texts are taken as UTF-8; strings never reach across documents, and are
     judged on the input, not on what is left. A null text counts as empty.
-    Each doc_id stands for one text; an empty table gives an empty result, and
+    Each doc_id stands for one text. A text without a doc_id is left whole,
+    though others are cut where they repeat it. An empty table gives an empty result, and
     columns other than doc_id and text are not read.
 
     Returns doc_id, n_bytes, n_removed, n_spans (stretches cut) and kept

@@ -32,6 +32,7 @@ ship_with_tasks(__name__)
 INDEX = "doc_id long, shard int, file string, width int, offset long, n_tokens long"
 SEQUENCES = "doc_id long, start long, n_tokens long, ids_crc32 long"
 HEAD = "<QI"  # length and its check
+NO_ID = -(1 << 63)  # stands in a record for a missing doc_id
 
 
 def masked(data: bytes) -> int:
@@ -71,7 +72,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     """Tokenise whole texts and write them in ascending doc_id order, one file per partition.
 
     Every sequence ends with `end_id`. A null text counts as empty. The index
-    is written to `<folder>/index`, one row per record. An empty table gives
+    is written to `<folder>/index`, one row per record. Rows without a doc_id
+    come first, and repeated rows are written one by one. An empty table gives
     an empty index. Columns other than doc_id and text are not read.
     """
 
@@ -92,7 +94,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                     doc_ids, rows = part.column(0).to_pylist(), []
                     for doc_id, ids in zip(doc_ids, encoder.encode([t or "" for t in part.column(1).to_pylist()]), strict=True):
                         ids = np.frombuffer(ids + end, "<u4")
-                        record = frame(struct.pack("<q", doc_id) + ids.astype(f"<u{width}").tobytes())
+                        record = frame(struct.pack("<q", NO_ID if doc_id is None else doc_id) + ids.astype(f"<u{width}").tobytes())
                         stream.write(record)
                         rows.append((doc_id, shard, name, width, at, len(ids)))
                         at += len(record)
@@ -137,7 +139,8 @@ def read_in_order(spark: SparkSession, folder: str) -> DataFrame:
                         payload = read_frame(stream)
                         if payload is not None:
                             ids = np.frombuffer(payload, f"<u{row['width']}", offset=8)
-                            rows.append((int.from_bytes(payload[:8], "little", signed=True), start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
+                            doc_id = int.from_bytes(payload[:8], "little", signed=True)
+                            rows.append((None if doc_id == NO_ID else doc_id, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
                             start += len(ids)
                         if rows and (payload is None or len(rows) == 10_000):
                             columns = [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]

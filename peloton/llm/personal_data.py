@@ -27,13 +27,17 @@ SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9
 CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{12,}+"
 #: Names under which credentials are commonly stored.
 CREDENTIAL_NAMES = ("access", "apikey", "auth", "bearer", "credential", "key", "passwd", "password", "pwd", "secret", "token")
+#: Matches that are placed together.
+STRETCH = 128
 SPAN = "struct<start:int,end:int,kind:string,value:string,before:string>"
 
 
 def located(text: Column, kind: str, pattern: str) -> Column:
     """All matches of a pattern as an array of spans, counted in code points, with 40 characters before each.
 
-    The text between the matches gives their places.
+    The text between the matches gives their places. Matches are placed in
+    stretches of STRETCH, since adding to an array copies it: so the time grows
+    with the number of matches, not with its square.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.zip_with(F.split(text, pattern, -1), found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("found")))
@@ -50,9 +54,20 @@ def located(text: Column, kind: str, pattern: str) -> Column:
         )
         return F.when(part["found"].isNull(), done).otherwise(F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans")))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    found = F.aggregate(parts, start, add, lambda done: done["spans"])
-    return F.when(text.rlike(SIGNS[kind]), found).otherwise(F.array().cast(f"array<{SPAN}>"))
+    def place(all_parts: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(all_parts), F.lit(1)), F.lit(STRETCH))
+
+        def add_stretch(done: Column, first: Column) -> Column:
+            at = F.coalesce(F.try_element_at(done, F.lit(-1))["at"], F.lit(0))
+            start = F.struct(at.alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+            return F.concat(done, F.array(F.aggregate(F.slice(all_parts, first, F.lit(STRETCH)), start, add)))
+
+        stretches = F.aggregate(firsts, F.array().cast(f"array<struct<at:int,spans:array<{SPAN}>>>"), add_stretch)
+        return F.flatten(F.transform(stretches, lambda s: s["spans"]))
+
+    # As the only element of an array, the parts are computed once and not for every stretch.
+    spans = F.transform(F.array(parts), place)[0]
+    return F.when(text.rlike(SIGNS[kind]), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def _digits(value: Column) -> Column:

@@ -91,30 +91,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, name)
     written(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-class Scratch:
-    """Intermediate results of one computation, removed when its block ends.
-
-    Use `keep` for what the result still reads, and `store` for everything else.
-    """
-
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        self.paths: list[str] = []
-
-    def __enter__(self) -> Scratch:
-        return self
-
-    def __exit__(self, *failure) -> None:
-        for path in self.paths:
-            remove_made(self.spark, path)
-
-    def store(self, df: DataFrame, name: str) -> DataFrame:
-        """Write an intermediate result that is needed only inside the block."""
-        path = work_path(self.spark, name)
-        written(df, path)
-        self.paths.append(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    keep = staticmethod(stored)

@@ -9,7 +9,7 @@ def test_places_go_on_from_stretch_to_stretch(spark):
     n = 3 * STRETCH + 5
     texts = ["é 10.0.0.7 " * n, "10.0.0.7 " * STRETCH, "10.0.0.7", ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r.spans for r in find_personal_data(docs, [{0: 0.0}]).select("doc_id", written(F.col("_known")).alias("spans")).collect()}
+    got = {r.doc_id: r.spans for r in find_personal_data(docs, [{0: 0.0}, {}, {}, {}, {}]).select("doc_id", written(F.col("_known")).alias("spans")).collect()}
     assert got[0] == ",".join(f"ip:{11 * i + 2}:{11 * i + 10}" for i in range(n))
     assert got[1] == ",".join(f"ip:{9 * i}:{9 * i + 8}" for i in range(STRETCH))
     assert (got[2], got[3]) == ("ip:0:8", "")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from peloton.functions.durations import duration_text
 from peloton.operators import identity, prizes, results, roster, sheets
 from peloton import schemas
-from peloton.plans import audits, ingest, publish, reports, season, workbooks
+from peloton.plans import audits, ingest, publish, reports, season, strength, workbooks
 from peloton.plans.standings import RaceStandings
 from peloton.rules import Rules
 from peloton.session import job_path, work_path
@@ -239,6 +239,12 @@ def rider_season_summary(spark: SparkSession, folder: str) -> DataFrame:
     return season.rider_season_summary(s.current_results, s.current_roster, persons)
 
 
+def rider_strength(spark: SparkSession, folder: str) -> DataFrame:
+    s = _standings(spark, folder)
+    persons = identity.connected_persons(s.t.riders)
+    return strength.rider_strength(strength.lap_times(s.current_results, s.current_roster, persons))
+
+
 # Workbooks -------------------------------------------------------------------------
 
 def find_sheet_markers(spark: SparkSession, folder: str) -> DataFrame:

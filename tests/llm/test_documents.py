@@ -216,6 +216,21 @@ def test_nearest_equal_brute_force(spark):
     assert len(got) == (ids % 20 == 0).sum()
 
 
+def test_nearest_among_copies_and_without_rows(spark):
+    # Equal and almost equal vectors, more of them than fit one block, with a repeated id.
+    rng = np.random.default_rng(6)
+    table = np.concatenate([np.ones((150, 4)), 1 + 1e-6 * rng.normal(size=(150, 4)), rng.normal(size=(100, 4))])
+    vectors = spark.createDataFrame([*enumerate(table.tolist()), (7, [1.0] * 4), (7, [2.0] * 4)], "vec_id long, embedding array<double>")
+    usable, ids = neighbours.usable_vectors(vectors), np.arange(400)
+    found = neighbours.nearest(usable.where("vec_id % 20 = 0"), usable, k=5, query_block=8, vector_block=64).collect()
+    for q in ids[::20]:
+        score = (table * table[q]).sum(1)
+        want = [int(i) for i in np.lexsort((ids, -score)) if i != q][:5]
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == want
+    assert neighbours.nearest(usable.where("vec_id < 0"), usable).count() == 0
+    assert neighbours.nearest(usable, usable.where("vec_id < 0")).count() == 0
+
+
 def test_personal_data(spark):
     # Invented addresses, numbers and keys.
     text = "é a@b.c_d@e.f 1.2.3.4.5.6.7.8 999.1.1.1 007.0.0.255 c 4111 1111 1111 1111 c 4111111111111112 +1 (555) 010-99 99 +12 3"

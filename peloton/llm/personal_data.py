@@ -1,4 +1,4 @@
-"""Personal data in texts: fixed patterns, and secrets found by labelers whose reliability is estimated.
+"""Personal data in texts: fixed patterns, and names and secrets found by labelers whose reliability is estimated.
 
 Everything runs as Spark SQL expressions. The driver only sees counts of vote
 patterns and of feature values, whose number is fixed by the labelers.
@@ -7,6 +7,8 @@ patterns and of feature values, whose number is fixed by the labelers.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +24,41 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 #: Texts without these hold no match, and are not searched further.
-SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]", "secret": "[0-9]"}
+SIGNS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]", "secret": "[0-9]", "person": r"\p{Lu}\p{Ll}+[ -]\p{Lu}\p{Ll}"}
 #: What may be a secret: long runs without white space that mix in digits.
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{12,}+"
+SECRET = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*+[0-9])[A-Za-z0-9_+/=-]{12,}+"
+#: What may be a person's name: two to four capitalised words.
+PERSON = r"(?<![\p{L}-])\p{Lu}\p{Ll}++(?:[ -]\p{Lu}\p{Ll}++){1,3}"
 #: Names under which credentials are commonly stored.
 CREDENTIAL_NAMES = ("access", "apikey", "auth", "bearer", "credential", "key", "passwd", "password", "pwd", "secret", "token")
+#: Names of values that look random but give no access.
+HARMLESS_NAMES = ("build", "checksum", "commit", "digest", "etag", "hash", "invoice", "isbn", "md5", "order", "revision", "serial", "sha", "uuid", "version")
+#: How keys of widespread services start.
+KEY_PREFIXES = ("AKIA", "AIza", "eyJ", "ghp_", "github_pat_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
+#: Common given names in English, French, German and Spanish.
+GIVEN_NAMES = (
+    "Alexander", "Alice", "Ana", "Andreas", "Andrew", "Anna", "Antonio", "Barbara", "Camille", "Carlos", "Carmen", "Charles", "Charlotte",
+    "Christine", "Claire", "Claudia", "Daniel", "David", "Elena", "Elizabeth", "Emily", "Emma", "Francisco", "Hans", "Isabel", "James", "Jan",
+    "Javier", "Jean", "Jennifer", "Johannes", "John", "Jorge", "Joseph", "Juan", "Julia", "Karen", "Katharina", "Klaus", "Laura", "Linda", "Louis",
+    "Luis", "Manuel", "Maria", "Marie", "Mark", "Martin", "Mary", "Michael", "Miguel", "Monika", "Nicolas", "Patricia", "Paul", "Peter", "Philippe",
+    "Pierre", "Robert", "Sabine", "Sarah", "Sophie", "Stefan", "Susan", "Thomas", "Ursula", "William", "Wolfgang",
+)
+#: Forms of address before a name.
+TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Monsieur", "Madame", "Sr", "Sra", "Señor", "Señora")
+#: Words that introduce a name.
+INTRODUCTIONS = (
+    "name is", "name:", "named", "contact", "dear", "hello", "regards,", "signed", "signed by", "written by", "author:", "ich bin", "name ist",
+    "liebe", "lieber", "gruß,", "je suis", "m'appelle", "cher", "chère", "me llamo", "soy", "querido", "querida",
+)
+#: Words in the names of places, bodies and days.
+NOT_IN_PERSONS = (
+    "Avenue", "Bank", "City", "College", "Company", "County", "Group", "Institute", "Island", "Lake", "Museum", "Park", "River", "Road", "School",
+    "Square", "State", "States", "Street", "University", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday", "January",
+    "February", "March", "April", "June", "July", "August", "September", "October", "November", "December",
+)
+#: Words that begin sentences and titles, not names.
+OPENINGS = ("A", "An", "And", "At", "But", "For", "He", "If", "In", "It", "New", "On", "She", "That", "The", "These", "They", "This", "We", "When", "Das",
+            "Der", "Die", "Ein", "Eine", "Im", "Les", "Le", "Une", "Un", "El", "Los", "Las", "Una")
 #: Matches that are placed together.
 STRETCH = 128
 SPAN = "struct<start:int,end:int,kind:string,value:string,before:string>"
@@ -104,24 +136,42 @@ def known_spans(text: Column) -> Column:
     return F.transform(F.array_sort(keyed), lambda s: s["span"])
 
 
-def votes(span: Column) -> list[Column]:
-    """What each labeler says about a candidate: 1 secret, 0 not, -1 no opinion.
+@dataclass(frozen=True)
+class Voted:
+    """A kind of personal data that no pattern settles.
 
-    A pattern labeler looks at the form, a word list at the name before the
-    candidate, and a context labeler at how the two are joined.
+    `votes` holds what each labeler says about a candidate: 1 yes, 0 no, -1 no
+    opinion. `features` are small whole numbers that the final classifier sees.
     """
+
+    pattern: str
+    votes: Callable[[Column], list[Column]]
+    features: Callable[[Column], list[Column]]
+
+
+def any_of(words: tuple[str, ...]) -> str:
+    """A pattern for any of the words, which hold no special characters but marks of punctuation."""
+    return "(?:" + "|".join(words) + ")"
+
+
+def secret_votes(span: Column) -> list[Column]:
+    """Labelers of secrets: the form, the variety of characters, known prefixes, the name before, and how it is joined."""
     value, name = span["value"], F.lower(F.regexp_extract(span["before"], r"([A-Za-z_-]+)[^A-Za-z]*$", 1))
     looks_random = value.rlike("^[0-9a-f]{16,}$|^[0-9A-F]{16,}$") | (value.rlike("[a-z]") & value.rlike("[A-Z]") & (F.length(value) >= 16))
     only_digits = value.rlike("^[0-9-]+$")
+    kinds = F.size(F.array_distinct(F.split(value, "")))
     return [
         F.when(only_digits, 0).when(looks_random, 1).otherwise(0),
-        F.when(name.rlike("|".join(CREDENTIAL_NAMES)), 1).when(name == "", -1).otherwise(0),
+        F.when(kinds < 8, 0).when((kinds >= 12) & (F.length(value) >= 20), 1).otherwise(-1),
+        F.when(value.rlike("^" + any_of(KEY_PREFIXES)), 1).otherwise(-1),
+        F.when(name.rlike(any_of(CREDENTIAL_NAMES)), 1).when(name == "", -1).otherwise(0),
+        F.when(name.rlike(any_of(HARMLESS_NAMES)), 0).otherwise(-1),
         F.when(span["before"].rlike("[=:]\\s*[\"']?$"), 1).otherwise(0),
     ]
 
 
-def features(span: Column) -> list[Column]:
-    """What the final classifier sees of a candidate, each a small whole number."""
+def secret_features(span: Column) -> list[Column]:
+    """Length, changes between letters and digits, what stands before, and whether a value is assigned."""
     value = span["value"]
     changes = F.length(F.regexp_replace(F.regexp_replace(value, "[A-Za-z]+", "a"), "[0-9]+", "0"))
     return [
@@ -132,87 +182,128 @@ def features(span: Column) -> list[Column]:
     ]
 
 
+def person_votes(span: Column) -> list[Column]:
+    """Labelers of names: given names, forms of address, introductions, words of other names, and openings of sentences."""
+    value, before = span["value"], span["before"]
+    return [
+        F.when(value.rlike(f"^(?:{any_of(TITLES)} )?{any_of(GIVEN_NAMES)}[ -]"), 1).otherwise(-1),
+        F.when(value.rlike(f"^{any_of(TITLES)} ") | before.rlike(rf"(?<!\p{{L}}){any_of(TITLES)}\.? $"), 1).otherwise(-1),
+        F.when(before.rlike(rf"(?i)(?<!\p{{L}}){any_of(INTRODUCTIONS)}\s*$"), 1).otherwise(-1),
+        F.when(value.rlike(rf"(?<!\p{{L}}){any_of(NOT_IN_PERSONS)}(?!\p{{L}})"), 0).otherwise(-1),
+        F.when(value.rlike(f"^{any_of(OPENINGS)}[ -]"), 0).otherwise(-1),
+    ]
+
+
+def person_features(span: Column) -> list[Column]:
+    """What the labelers look at, the number of words, and whether a sentence may begin here."""
+    opens = span["before"].rlike(r"(?:^|[.!?:\n])\s*$")
+    return [*(vote + 1 for vote in person_votes(span)), F.size(F.split(span["value"], "[ -]")), F.when(opens, 1).otherwise(0)]
+
+
+VOTED = {"secret": Voted(SECRET, secret_votes, secret_features), "person": Voted(PERSON, person_votes, person_features)}
+#: Per kind and feature, the log-odds of each value. The first element holds the prior under the value 0.
+Model = dict[str, list[dict[int, float]]]
+
+
 def label_model(patterns: dict[tuple[int, ...], int], rounds: int = 100) -> dict[tuple[int, ...], float]:
-    """Probability of each vote pattern to mean a secret, by expectation-maximisation.
+    """Probability of each vote pattern to mean yes, by expectation-maximisation.
 
-    Labelers are taken to err independently of each other. Each one's rates of
-    hits and false alarms, and the share of secrets, are estimated from the
-    counts of the patterns alone, starting from labelers that are mostly right.
+    Labelers are taken to err independently of each other. How often each one
+    says yes, no or nothing about true and about false candidates, and the share
+    of true ones, are estimated from the counts of the patterns alone, starting
+    from labelers that are mostly right. Two imagined cases for each keep the
+    rates away from 0 and 1.
     """
     if not patterns:
         return {}
-    n = len(next(iter(patterns)))
-    share, hit, alarm = 0.3, [0.9] * n, [0.1] * n
+    n, total = len(next(iter(patterns))), sum(patterns.values())
+    first = {True: {1: 0.6, 0: 0.1, -1: 0.3}, False: {1: 0.1, 0: 0.6, -1: 0.3}}
+    share, rates = 0.3, {truth: [first[truth]] * n for truth in first}
     belief: dict[tuple[int, ...], float] = {}
     for _ in range(rounds):
-        for votes_ in patterns:
-            yes, no = share, 1 - share
-            for v, h, a in zip(votes_, hit, alarm, strict=True):
-                if v >= 0:
-                    yes, no = yes * (h if v else 1 - h), no * (a if v else 1 - a)
-            belief[votes_] = yes / (yes + no)
-        total = sum(patterns.values())
+        for votes in patterns:
+            yes = math.log(share) + sum(math.log(rate[v]) for rate, v in zip(rates[True], votes, strict=True))
+            no = math.log(1 - share) + sum(math.log(rate[v]) for rate, v in zip(rates[False], votes, strict=True))
+            belief[votes] = 1 / (1 + math.exp(min(no - yes, 700)))
         share = (sum(c * belief[p] for p, c in patterns.items()) + 1) / (total + 2)
-        for i in range(n):
-            given = [(c, belief[p], p[i]) for p, c in patterns.items() if p[i] >= 0]
-            # Two imagined cases each keep the rates away from 0 and 1, and on their own side of one half.
-            hit[i] = (sum(c * b * v for c, b, v in given) + 1.8) / (sum(c * b for c, b, _ in given) + 2)
-            alarm[i] = (sum(c * (1 - b) * v for c, b, v in given) + 0.2) / (sum(c * (1 - b) for c, b, _ in given) + 2)
+        for truth in rates:
+            weights = {p: c * (belief[p] if truth else 1 - belief[p]) for p, c in patterns.items()}
+            cases = sum(weights.values()) + 2
+            rates[truth] = [
+                {v: (sum(w for p, w in weights.items() if p[i] == v) + 2 * start) / cases for v, start in first[truth].items()} for i in range(n)
+            ]
     return belief
 
 
-def fit_secrets(docs: DataFrame) -> list[dict[int, float]]:
-    """Train the span classifier on all candidates of the documents: per feature, the log-odds of each value.
-
-    The first element holds the prior under the value 0.
-    """
-    span = F.col("span")
-    candidates = docs.select(F.explode(located(F.coalesce("text", F.lit("")), "secret", CANDIDATE)).alias("span"))
-    columns = [c.cast("int").alias(f"{name}{i}") for name, group in (("v", votes(span)), ("f", features(span))) for i, c in enumerate(group)]
-    rows = candidates.select(*columns).groupBy(*(f"v{i}" for i in range(3)), *(f"f{i}" for i in range(4))).count().collect()
+def train(counts: dict[tuple[tuple[int, ...], tuple[int, ...]], int]) -> list[dict[int, float]]:
+    """The classifier of one kind, from how often each pair of votes and features occurs."""
     patterns: dict[tuple[int, ...], int] = {}
-    for r in rows:
-        patterns[tuple(r[:3])] = patterns.get(tuple(r[:3]), 0) + r["count"]
+    for (votes, _), count in counts.items():
+        patterns[votes] = patterns.get(votes, 0) + count
     belief = label_model(patterns)
-    sums = [{} for _ in range(5)]
-    for r in rows:
-        for place, value in enumerate((0, *r[3:7])):
-            yes, no = sums[place].get(value, (0.0, 0.0))
-            b = belief[tuple(r[:3])]
-            sums[place][value] = yes + r["count"] * b, no + r["count"] * (1 - b)
-    prior = math.log((sums[0].get(0, (0, 0))[0] + 0.5) / (sums[0].get(0, (0, 0))[1] + 0.5))
-    return [{0: prior}] + [{v: math.log((yes + 0.5) / (no + 0.5)) - prior for v, (yes, no) in place.items()} for place in sums[1:]]
+    sums: dict[tuple[int, int], tuple[float, float]] = {(0, 0): (0.0, 0.0)}
+    for (votes, features), count in counts.items():
+        for key in enumerate((0, *features)):
+            yes, no = sums.get(key, (0.0, 0.0))
+            sums[key] = yes + count * belief[votes], no + count * (1 - belief[votes])
+    odds = {key: math.log((yes + 0.5) / (no + 0.5)) for key, (yes, no) in sums.items()}
+    prior = odds[0, 0]
+    places = 1 + max(place for place, _ in odds)
+    return [{0: prior}] + [{v: w - prior for (place, v), w in odds.items() if place == i} for i in range(1, places)]
+
+
+def fit(docs: DataFrame) -> Model:
+    """Train the span classifiers on all candidates of the documents. The driver sees one row per pair of votes and features."""
+    text = F.coalesce("text", F.lit(""))
+    span = F.col("span")
+    spans = docs.select(F.explode(F.concat(*(located(text, kind, voted.pattern) for kind, voted in VOTED.items()))).alias("span"))
+
+    def numbers(of: Callable[[Voted], list[Column]]) -> Column:
+        return F.coalesce(*(F.when(span["kind"] == kind, F.array(*(c.cast("int") for c in of(voted)))) for kind, voted in VOTED.items()))
+
+    seen = spans.select(span["kind"].alias("kind"), numbers(lambda v: v.votes(span)).alias("votes"), numbers(lambda v: v.features(span)).alias("features"))
+    counts: dict[str, dict] = {kind: {} for kind in VOTED}
+    for r in seen.groupBy("kind", "votes", "features").count().collect():
+        counts[r.kind][tuple(r.votes), tuple(r.features)] = r["count"]
+    return {kind: train(seen_) for kind, seen_ in counts.items() if seen_}
 
 
-def secret_spans(text: Column, model: list[dict[int, float]]) -> Column:
-    """Candidates that the trained classifier takes for secrets."""
+def voted_spans(text: Column, kind: str, model: Model) -> Column:
+    """Candidates that the trained classifier takes for what they look like; none for a kind without a classifier."""
+    if kind not in model:
+        return F.array().cast(f"array<{SPAN}>")
+    prior, *weights = model[kind]
 
     def odds(span: Column) -> Column:
-        total = F.lit(model[0][0])
-        for value, weights in zip(features(span), model[1:], strict=True):
+        total = F.lit(prior[0])
+        for value, known in zip(VOTED[kind].features(span), weights, strict=True):
             weight = F.lit(-1.0)  # values that no candidate had in training count against it
-            for known, w in weights.items():
-                weight = F.when(value == known, w).otherwise(weight)
+            for number, w in known.items():
+                weight = F.when(value == number, w).otherwise(weight)
             total += weight
         return total
 
-    return F.filter(located(text, "secret", CANDIDATE), lambda s: odds(s) > 0)
+    return F.filter(located(text, kind, VOTED[kind].pattern), lambda s: odds(s) > 0)
 
 
-def find_personal_data(docs: DataFrame, model: list[dict[int, float]] | None = None, known: str = "_known", spans: str = "_spans") -> DataFrame:
-    """Add two columns to the documents: `known`, the spans of the fixed patterns, and `spans`, these and secrets.
+def find_personal_data(docs: DataFrame, model: Model | None = None, known: str = "_known", spans: str = "_spans") -> DataFrame:
+    """Add two columns to the documents: `known`, the spans of the fixed patterns, and `spans`, these, secrets and names.
 
     Columns of these names are replaced, and all others stay. Secrets never
-    replace a known span; one that touches a known span is left out. A null text
-    counts as empty, an empty table gives an empty result, and repeated rows are
-    searched one by one.
+    replace a known span; one that touches a known span is left out, and so is a
+    name that touches either. A null text counts as empty, an empty table gives
+    an empty result, and repeated rows are searched one by one. Without a model,
+    one is trained on the documents themselves.
     """
-    model = fit_secrets(docs) if model is None else model
-    text, secrets = F.coalesce("text", F.lit("")), free_name(docs, "_secrets")
-    found = docs.withColumn(known, known_spans(text)).withColumn(secrets, secret_spans(text, model))
-    apart = F.filter(secrets, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    both = F.array_sort(F.concat(known, apart), lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(0))
-    return found.withColumn(spans, F.when(F.size(apart) == 0, F.col(known)).otherwise(both)).drop(secrets)
+    model = fit(docs) if model is None else model
+    text, more = F.coalesce("text", F.lit("")), free_name(docs, "_more")
+    found = docs.withColumn(known, known_spans(text)).withColumn(spans, F.col(known))
+    for kind in VOTED:
+        found = found.withColumn(more, voted_spans(text, kind, model))
+        apart = F.filter(more, lambda s: ~F.exists(spans, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+        both = F.array_sort(F.concat(spans, apart), lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(0))
+        found = found.withColumn(spans, F.when(F.size(apart) == 0, F.col(spans)).otherwise(both))
+    return found.drop(more)
 
 
 def count_of(spans: str, kind: str) -> Column:
@@ -225,7 +316,7 @@ def written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def mask_personal_data(docs: DataFrame, model: list[dict[int, float]] | None = None) -> DataFrame:
+def mask_personal_data(docs: DataFrame, model: Model | None = None) -> DataFrame:
     """The documents with each span of personal data replaced by its kind, such as <email>.
 
     All columns stay; only the text changes. Overlapping spans are masked together, under the first one's kind.

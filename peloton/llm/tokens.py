@@ -14,6 +14,8 @@ ship_with_tasks(__name__)
 REMEMBERED = 900_000
 #: Longer chunks rarely come twice.
 LONGEST_REMEMBERED = 14
+#: Marks that, in a row behind letters, are one word of their own.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -55,20 +57,31 @@ class _Chunks(dict):
         self.cut, self.merge = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
         self.letters = _Letters(self.cut)
         self.words: dict[str, bytes] = {}
+        # Some tokenizers join a line break to the marks before it; such texts are cut by the tokenizer.
+        self.breaks_alone = [part for part, _ in self.cut("a.\nB")] == ["a", ".", self.letters[10], "B"]
 
     def __missing__(self, chunk: str) -> bytes:
         if not chunk or chunk[0].isspace() or chunk[-1].isspace():
             raise _Uncut
-        if chunk.isalpha():  # a space and letters are always one word
-            ids = self.word((" " + chunk).translate(self.letters))
-        elif chunk[-1] in ".," and chunk[:-1].isalpha():
-            ids = self[chunk[:-1]] + self.word(chunk[-1])
+        lines = chunk.split("\n")
+        if len(lines) == 1:
+            ids = self.piece(" ", chunk)
+        elif self.breaks_alone and not any(not line or line[0].isspace() or line[-1].isspace() for line in lines):
+            ids = self.word(self.letters[10]).join([self.piece("" if i else " ", line) for i, line in enumerate(lines)])
         else:
             ids = self.encode(" " + chunk)
         if len(chunk) <= LONGEST_REMEMBERED:
             self[chunk] = ids
         return ids
 
+    def piece(self, before: str, text: str) -> bytes:
+        """Ids of a text that has no white space at its ends, and of the space before it, if any."""
+        letters = text.rstrip(MARKS)
+        if not letters.isalpha():
+            return self.encode(before + text)
+        ids = self.word((before + letters).translate(self.letters))  # a space and letters are always one word
+        return ids + self.word(text[len(letters):]) if len(letters) < len(text) else ids
+
     def word(self, word: str) -> bytes:
         ids = self.words.get(word)
         if ids is None:

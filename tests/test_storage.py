@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from peloton import session
 from peloton.operators.results import merge_result_corrections
-from peloton.plans import jobs
+from peloton.plans import jobs, publish
 from peloton.schemas import STAGE_RESULTS, TABLES
 from peloton.sources.reports import read_reports, write_reports
 from peloton.sources.tables import TableStore
@@ -46,6 +47,18 @@ def test_replacing_a_partitioned_table_leaves_no_old_race(spark):
     assert [tuple(r) for r in store.read("t").collect()] == [(1, "2026", 5)]
 
 
+def _stored_files(root):
+    return [f"{d}/{f}" for d, _, found in os.walk(root) for f in found if f.endswith(".parquet")]
+
+
+def test_stored_standings_take_few_files_however_many_races(spark):
+    root, rows = _folder(), spark.range(3000).selectExpr("id % 300 AS race_id", "id AS bib")
+    standings = SimpleNamespace(t=SimpleNamespace(spark=spark), standings=lambda: {"individual": rows})
+    store = publish.build_race_standings(standings, root)
+    assert len(_stored_files(root)) <= 8
+    assert _rows_equal(store.read("individual_standings"), rows)
+
+
 def test_a_stop_between_two_tables_leaves_readers_on_the_old_set(spark):
     store = TableStore(spark, _folder())
     rows = spark.createDataFrame([(1,)], "n int")

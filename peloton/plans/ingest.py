@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peloton.functions.durations import is_duration
 from peloton.operators import results, roster, sheets
-from peloton.sources.tables import TableStore
+from peloton.sources.tables import TableStore, in_order
 from peloton.tables import RaceTables
 
 def _workbook_findings(t: RaceTables) -> DataFrame:
@@ -94,5 +94,5 @@ def ingest_race_workbooks(t: RaceTables, root: str, strict: bool = False) -> Tab
     placings = roster.resolve_bibs(forms, roster.current_roster(t.riders, t.category_aliases))
     tables = {"input_findings": findings, "stage_results": parsed_results, "prize_schedule": schedule, "prize_placings": placings}
     store = TableStore(t.spark, root)
-    store.replace(tables, ["race_id"])
+    store.replace({name: in_order(df, ["race_id"]) for name, df in tables.items()})
     return store

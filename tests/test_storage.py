@@ -59,6 +59,12 @@ def test_stored_standings_take_few_files_however_many_races(spark):
     assert _rows_equal(store.read("individual_standings"), rows)
 
 
+def test_ingested_tables_have_no_folder_per_race(spark, sf0001):
+    root = _folder()
+    assert jobs.ingest_race_workbooks(spark, sf0001, root).count() > 0
+    assert _stored_files(root) and not [f for f in _stored_files(root) if "race_id=" in f]
+
+
 def test_a_stop_between_two_tables_leaves_readers_on_the_old_set(spark):
     store = TableStore(spark, _folder())
     rows = spark.createDataFrame([(1,)], "n int")

@@ -33,6 +33,24 @@ def correction_audit(stage_results: DataFrame, delivery_sources: DataFrame) -> D
     )
 
 
+def misplaced_finishers(current: DataFrame) -> DataFrame:
+    """Finishers with the place they earned who have someone of equal or less performance before them, or of equal or more behind.
+
+    Both riders of every conflict are among them, so conflicts can be counted on these rows alone.
+    """
+    group = ["race_id", "stage", "category"]
+    finished = F.col("status").isNull() | ~F.col("status").isin("DNF", "DNS")
+    rows = current.withColumn("_us", duration_us("time_text")).where(
+        finished & F.col("place").isNotNull() & F.col("laps").isNotNull() & F.col("_us").isNotNull()
+    )
+    best_first = Window.partitionBy(*group).orderBy(F.desc("laps"), "_us")
+    worst_first = Window.partitionBy(*group).orderBy(F.desc("earned_place"))
+    earned = rows.select(*group, "bib", "place", F.rank().over(best_first).cast("long").alias("earned_place"),
+                         F.max("place").over(best_first).alias("_last_of_better"))
+    compared = earned.withColumn("_first_of_worse", F.min("place").over(worst_first))
+    return compared.where("_last_of_better > place or _first_of_worse < place").drop("_last_of_better", "_first_of_worse")
+
+
 def printed_place_conflicts(current: DataFrame) -> DataFrame:
     """Finishers whose printed place contradicts their laps and time, with the place they earned.
 
@@ -43,16 +61,11 @@ def printed_place_conflicts(current: DataFrame) -> DataFrame:
     Pairs are counted, not formed: of two places, the smaller has a 0 in the first
     binary digit in which they differ. So for each digit, riders whose places agree
     before it are put in order of performance, and those with the other digit are
-    counted on the better or the worse side.
+    counted on the better or the worse side. Riders without a conflict are left out
+    first, as they would only add a row per digit.
     """
     group = ["race_id", "stage", "category"]
-    finished = F.col("status").isNull() | ~F.col("status").isin("DNF", "DNS")
-    rows = current.withColumn("_us", duration_us("time_text")).where(
-        finished & F.col("place").isNotNull() & F.col("laps").isNotNull() & F.col("_us").isNotNull()
-    )
-    best_first = Window.partitionBy(*group).orderBy(F.desc("laps"), "_us")
-    placed = rows.select(*group, "bib", "place", F.rank().over(best_first).cast("long").alias("earned_place"),
-                         F.max(F.length(F.bin("place"))).over(Window.partitionBy(*group)).alias("_digits"))
+    placed = misplaced_finishers(current).withColumn("_digits", F.max(F.length(F.bin("place"))).over(Window.partitionBy(*group)))
     digit = F.expr("shiftright(place, _digit)")
     by_digit = placed.withColumn("_digit", F.explode(F.sequence(F.lit(0), F.col("_digits") - 1))).select(
         *group, "bib", "place", "earned_place", "_digit", (digit % 2).alias("_one"), F.floor(digit / 2).alias("_before")

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from peloton.plans.audits import plain_name, printed_place_conflicts, roster_gap_candidates
+from peloton.plans.audits import misplaced_finishers, plain_name, printed_place_conflicts, roster_gap_candidates
 from peloton.schemas import RIDERS, STAGE_RESULTS
 
 
@@ -45,3 +45,13 @@ def test_conflicts_are_counted_alike_from_both_sides(spark):
     assert totals[0] == totals[1] > 10_000
     in_order = [(*r[:4], place, *r[5:]) for place, r in enumerate(sorted(rows, key=lambda r: (-r[8], r[9])), 5)]
     assert printed_place_conflicts(spark.createDataFrame(in_order, STAGE_RESULTS)).count() == 0
+
+
+def test_only_riders_in_a_conflict_are_compared(spark):
+    places = [*range(1, 101)]
+    places[40], places[42] = places[42], places[40]
+    rows = [(i, 1, "A", "Elite", place, i, "L", "F", 9, f"1:{i // 60:02d}:{i % 60:02d}", None, None) for i, place in enumerate(places)]
+    current = spark.createDataFrame(rows, STAGE_RESULTS)
+    assert sorted(r.bib for r in misplaced_finishers(current).collect()) == [40, 41, 42]
+    got = printed_place_conflicts(current).select("bib", "earned_place", "slower_ahead", "faster_behind").collect()
+    assert sorted(map(tuple, got)) == [(40, 41, 2, 0), (41, 42, 1, 1), (42, 43, 0, 2)]

@@ -6,7 +6,10 @@ import random
 from pyspark.sql import functions as F
 
 from peloton.plans.audits import misplaced_finishers, plain_name, printed_place_conflicts, roster_gap_candidates
-from peloton.schemas import RIDERS, STAGE_RESULTS
+from peloton.plans.reports import on_time_results
+from peloton.plans.standings import RaceStandings
+from peloton.schemas import RIDERS, STAGE_RESULTS, STAGES
+from peloton.tables import RaceTables
 
 
 def test_names_are_compared_in_plain_form(spark):
@@ -55,3 +58,21 @@ def test_only_riders_in_a_conflict_are_compared(spark):
     assert sorted(r.bib for r in misplaced_finishers(current).collect()) == [40, 41, 42]
     got = printed_place_conflicts(current).select("bib", "earned_place", "slower_ahead", "faster_behind").collect()
     assert sorted(map(tuple, got)) == [(40, 41, 2, 0), (41, 42, 1, 1), (42, 43, 0, 2)]
+
+
+def test_deliveries_are_late_from_the_next_day(spark):
+    stages = spark.createDataFrame([(1, "A", 1, dt.date(2026, 6, 13), None)], STAGES)
+    result = dict.fromkeys(STAGE_RESULTS.fieldNames()) | {"race_id": 1, "stage": "A"}
+    deliveries = spark.createDataFrame([
+        result | {"result_id": 1, "received_at": dt.datetime(2026, 6, 13, 23, 59)},
+        result | {"result_id": 2, "received_at": dt.datetime(2026, 6, 14)},
+        result | {"result_id": 3, "received_at": dt.datetime(2026, 6, 20), "stage": "not listed"},
+    ], STAGE_RESULTS)
+    assert sorted(r.result_id for r in on_time_results(deliveries, stages).collect()) == [1, 3]
+
+
+def test_standings_without_laps_need_no_benchmarks(spark, sf0001):
+    standings = RaceStandings(RaceTables(spark, sf0001))
+    reads = [standings.general_classification(with_laps)._jdf.queryExecution().optimizedPlan().toString().count("received_at#")
+             for with_laps in (False, True)]
+    assert 0 < reads[0] < reads[1]

@@ -2,14 +2,14 @@
 
 import datetime as dt
 import random
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from peloton.plans.audits import misplaced_finishers, plain_name, printed_place_conflicts, roster_gap_candidates
 from peloton.plans.reports import on_time_results
 from peloton.plans.standings import RaceStandings
-from peloton.schemas import RIDERS, STAGE_RESULTS, STAGES
-from peloton.tables import RaceTables
+from peloton.schemas import RIDERS, STAGE_RESULTS, STAGES, TABLES
 
 
 def test_names_are_compared_in_plain_form(spark):
@@ -71,8 +71,11 @@ def test_deliveries_are_late_from_the_next_day(spark):
     assert sorted(r.result_id for r in on_time_results(deliveries, stages).collect()) == [1, 3]
 
 
-def test_standings_without_laps_need_no_benchmarks(spark, sf0001):
-    standings = RaceStandings(RaceTables(spark, sf0001))
-    reads = [standings.general_classification(with_laps)._jdf.queryExecution().optimizedPlan().toString().count("received_at#")
-             for with_laps in (False, True)]
-    assert 0 < reads[0] < reads[1]
+def test_standings_without_laps_need_no_benchmarks(spark):
+    rows = [(bib, 1, "A", "Elite", bib, bib, "L", "F", 9, f"1:0{bib}:00", None, dt.datetime(2026, 6, 13)) for bib in (2, 1)]
+    tables = {name: spark.createDataFrame([], schema) for name, schema in TABLES.items()}
+    standings = RaceStandings(SimpleNamespace(**tables | {"stage_results": spark.createDataFrame(rows, STAGE_RESULTS)}))
+    merges = [ranked._jdf.queryExecution().optimizedPlan().toString().count("received_at") for ranked in (
+        standings.general_classification(), standings.stage_positions(), standings.general_classification(with_laps=True))]
+    assert 0 < merges[0] == merges[1] < merges[2]
+    assert sorted((r.position, r.bib) for r in standings.stage_positions().collect()) == [(1, 1), (2, 2)]

@@ -127,6 +127,19 @@ def test_reports_one_output_per_title(spark):
     assert sorted((r.title, r.position) for r in read_reports(spark, path).collect()) == [("a", 1), ("a", 2), ("b", 1)]
 
 
+def test_many_small_reports_need_no_work_on_the_driver_and_replace_earlier_ones(spark):
+    root = _folder()
+    rows = spark.range(25_000).selectExpr("if(id < 12000, 'a/b: ä', concat('t', id % 2000)) AS title", "cast(id AS int) AS position")
+    for shift in (0, 1):
+        got = publish._publish(rows.withColumn("position", F.col("position") + shift), root, "title", ["position"])
+        assert _rows_equal(got.drop("run"), rows.withColumn("position", F.col("position") + shift))
+        assert not got.inputFiles() or len(got.inputFiles()) < 100
+    assert len(_stored_files(root)) == 2001
+    assert _rows_equal(read_reports(spark, root).select("title", "position"), rows.withColumn("position", F.col("position") + 1))
+    large = pq.ParquetFile(f"{root}/title=a%2Fb%3A ä/report.parquet").read()["position"].to_pylist()
+    assert large == list(range(1, 12_001))
+
+
 def test_stream_upsert_survives_restart_and_late_rows(spark, sf0001):
     rows = RaceTables(spark, sf0001).stage_results
     src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
